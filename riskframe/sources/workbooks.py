@@ -246,11 +246,12 @@ def write_tsv(rows: DataFrame, output: str, columns: Sequence[str] = CREDIT.raw_
     """One UTF-8 tab-separated file per workbook (folder ``<by>=<file name>``), with a header.
 
     A workbook's rows are produced by the one task that read its file, so each
-    task writes whole workbooks and no shuffle is needed.  Double quotes quote
-    fields, doubled inside; values are not trimmed.
+    task writes whole workbooks and no shuffle is needed.  Only the folders of
+    the workbooks written are replaced.  Double quotes quote fields, doubled
+    inside; values are not trimmed.
     """
     named = rows.withColumn(by, F.regexp_extract(F.col("path"), r"([^/]+)$", 1))
-    (named.select(by, *columns).write.mode("overwrite").partitionBy(by)
+    (named.select(by, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
      .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").option("encoding", "UTF-8").csv(output))
