@@ -5,7 +5,8 @@ run's test set or a feature's training values can be a single huge group.  Here
 rows are range-partitioned on (group, order) into bounded slices, each slice
 computes its local running totals, and a small table of per-slice totals (one
 row per slice and group it touches, so about slices + groups rows) supplies
-each slice's offset.
+each slice's offset.  The sliced rows are checkpointed to the session's
+checkpoint folder so both uses see one slice assignment.
 """
 
 from __future__ import annotations
@@ -40,8 +41,11 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence, va
     group_cols = list(group_cols)
     values = list(values)
     order_keys = [_sort_key(o) for o in order]
+    # Slices are numbered by the task that holds them; the numbered rows are
+    # checkpointed so the per-slice totals and the local running totals are
+    # computed from one and the same assignment, even if a task is retried.
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_keys).withColumn(
-        "__slice", F.spark_partition_id())
+        "__slice", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("__slice", *group_cols).orderBy(*order_keys).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.select(
