@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.session import ship_package
+
 BATCH_ROWS = 8192
 
 
@@ -68,6 +70,7 @@ def header_status(files: DataFrame, expected: Sequence[str]) -> DataFrame:
                 out["header"].append(header)
             yield pa.RecordBatch.from_pydict(out, schema=_STATUS_ARROW)
 
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(check, STATUS_SCHEMA)
 
 
@@ -119,6 +122,7 @@ def landed_rows(files: DataFrame, expected: Sequence[str]) -> DataFrame:
             yield flush()
 
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(parse, schema)
 
 

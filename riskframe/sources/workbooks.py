@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.parsing import normalize_sheet_date
+from riskframe.session import ship_package
 from riskframe.spec import CREDIT, PortfolioSpec
 
 BATCH_ROWS = 8192
@@ -183,6 +184,7 @@ def inspect_workbooks(files: DataFrame, expected: Sequence[str], sheet: str = DE
                     zip(batch.column("path").to_pylist(), batch.column("content").to_pylist())]
             yield pa.RecordBatch.from_pylist(rows, schema=_INSPECTION_ARROW)
 
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(run, INSPECTION_SCHEMA)
 
 
@@ -233,6 +235,7 @@ def workbook_rows(files: DataFrame, columns: Sequence[str] = CREDIT.raw_columns,
 
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("row_number", T.LongType())] +
                           [T.StructField(c, T.StringType()) for c in columns])
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(run, schema)
 
 
