@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import ensure_checkpoint_dir
+
 
 def _sort_key(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -44,6 +46,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence, va
     # Slices are numbered by the task that holds them; the numbered rows are
     # checkpointed so the per-slice totals and the local running totals are
     # computed from one and the same assignment, even if a task is retried.
+    ensure_checkpoint_dir(spark)
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_keys).withColumn(
         "__slice", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("__slice", *group_cols).orderBy(*order_keys).rowsBetween(

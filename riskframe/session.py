@@ -32,3 +32,22 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("riskframe", os.path.relpath(full, root)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a fresh temporary folder.
+
+    On a cluster the folder must be shared storage named by ``spark.checkpoint.dir``.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-checkpoint-"))
+    return sc.getCheckpointDir()

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskframe.session import ensure_checkpoint_dir
 from riskframe.spec import CREDIT, PortfolioSpec
 
 
@@ -100,14 +100,7 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only a
     local-mode session without one gets a fresh temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-        base = tempfile.mkdtemp(prefix="riskframe-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return os.path.join(base, "riskframe", *parts)
 
 
