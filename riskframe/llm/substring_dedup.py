@@ -46,25 +46,27 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.col("doc_id").isNull().alias("no_id"),
+    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"),
                        (F.xxhash64("text") % 30000).cast("short").alias("tag"), "text")
-    stretches = rows.select("doc", "tag", "text").mapInArrow(_stretches(window), "anchor long, body long, loops boolean, doc long, start int, n short, tag short")
-    anchors = (stretches.groupBy("anchor")
-               .agg(F.min("body").alias("low"), F.max("body").alias("high"), F.max("loops").alias("loops"),
-                    F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("places"))
-               .where("places > 1 or loops")
-               .select("anchor", "first", (F.col("loops") | (F.col("low") != F.col("high"))).alias("differ")))
-    marks = (stretches.select("anchor", "doc", "start", "n", "tag").join(anchors, "anchor")
-             .where("differ or struct(doc, start) != first")
-             .groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "n", "differ")).alias("marks")).checkpoint())
+    stretches = rows.select("doc", "tag", "text").mapInArrow(_stretches(window), "anchor long, body long, doc long, start int, n short, tag short")
+    # With the filters that the joins below would add by themselves, all of them read one and the same shuffle.
+    stretches = stretches.where("anchor is not null and body is not null")
+    shared = stretches.groupBy("anchor").agg(F.count("*").alias("places"), F.min("n").alias("least")).where("places > 1 or least < 0").select("anchor")
+    seen = stretches.join(shared, "anchor")
+    firsts = seen.groupBy("body").agg(F.min(F.struct("doc", "start", "tag", "n")).alias("first"), F.min("anchor").alias("anchor"))
+    differing = firsts.groupBy("anchor").agg(F.count("*").alias("bodies"), F.min("first.n").alias("least")).where("bodies > 1 or least < 0")
+    compared = firsts.join(differing.select("anchor"), "anchor").select("first.*", F.lit(True).alias("differ"))
+    repeats = seen.join(firsts.select("body", "first"), "body").where("doc != first.doc or start != first.start")
+    marks = compared.unionByName(repeats.select("doc", "start", "tag", "n", F.lit(False).alias("differ")))
+    marks = marks.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", F.abs("n").alias("n"), "differ")).alias("marks")).checkpoint()
     texts = rows.join(marks, ["doc", "tag"], "left")
     windows = texts.select("doc", "tag", "text", "marks").mapInArrow(_windows(window), "body long, doc long, start int, tag short")
     first = windows.groupBy("body").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("places")).where("places > 1")
     single = (windows.join(first, "body").where("struct(doc, start) != first")
               .groupBy("doc", "tag").agg(F.collect_list("start").alias("starts")))
-    found = texts.join(single, ["doc", "tag"], "left").select("doc", "no_id", "text", "marks", "starts")
-    kept = found.mapInArrow(_keep(window), "doc long, no_id boolean, n_words long, n_removed long, kept string")
-    return kept.select(F.when(~F.col("no_id"), F.col("doc")).alias("doc_id"), "n_words", "n_removed", "kept")
+    found = texts.join(single, ["doc", "tag"], "left").select("doc", "text", "marks", "starts")
+    kept = found.mapInArrow(_keep(window), "doc long, n_words long, n_removed long, kept string")
+    return kept.select(F.when(F.col("doc") != _LAST, F.col("doc")).alias("doc_id"), "n_words", "n_removed", "kept")
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +121,10 @@ def _stretches(window: int):
             which = tokens.flat_ranges(np.zeros(len(n), np.int64), parts)
             source = np.repeat(np.arange(len(n)), parts)
             yield pa.RecordBatch.from_pydict({
-                "anchor": anchor[source].view(np.int64), "body": body[source].view(np.int64), "loops": again[source],
+                "anchor": anchor[source].view(np.int64), "body": body[source].view(np.int64),
                 "doc": batch.column("doc").take(pa.array(row[source])),
                 "start": (start - words.first[row])[source].astype(np.int32) + (which * 30000).astype(np.int32),
-                "n": np.minimum(n[source] - which * 30000, 30000).astype(np.int16),
+                "n": (np.minimum(n[source] - which * 30000, 30000) * np.where(again[source], -1, 1)).astype(np.int16),  # negative: its windows may repeat each other
                 "tag": batch.column("tag").take(pa.array(row[source]))})
 
     return run
@@ -172,7 +174,7 @@ def _keep(window: int):
                 if removed[-1]:
                     words = [words[j] for j in np.flatnonzero(~gone)]
                 kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("no_id"), pa.array(n_words, pa.int64()),
-                                              pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc", "no_id", "n_words", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(n_words, pa.int64()),
+                                              pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc", "n_words", "n_removed", "kept"])
 
     return run
