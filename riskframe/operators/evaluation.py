@@ -70,10 +70,10 @@ def _curve_points(scores: DataFrame, group: Sequence[str], label: str, score: st
 
 def _areas(points: DataFrame, prev_tp, prev_fp) -> list:
     tp, fp, P, N = F.col("tp"), F.col("fp"), F.col("P"), F.col("N")
-    roc = (fp - prev_fp) / N * (tp + prev_tp) / (2 * P)
+    roc = F.try_divide(fp - prev_fp, N) * F.try_divide(tp + prev_tp, 2 * P)
     precision = tp / (tp + fp)
     prev_precision = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(precision)
-    pr = (tp - prev_tp) / P * (precision + prev_precision) / 2
+    pr = F.try_divide(tp - prev_tp, P) * (precision + prev_precision) / 2
     return [roc, pr]
 
 
@@ -127,6 +127,19 @@ def error_exposure(scores: DataFrame, amount: str, group: Sequence[str] = GROUP,
     )
 
 
+def segment_metrics(scores: DataFrame, segment: Sequence[str], amount: str, group: Sequence[str] = GROUP) -> DataFrame:
+    """Metrics, exact AUCs and exposure per group and segment; NULL segments are segments of their own.
+
+    AUCs are NULL where a segment lacks a class.
+    """
+    null = "\u0000"
+    keyed = scores.withColumns({c: F.coalesce(F.trim(c), F.lit(null)) for c in segment})
+    keys = [*group, *segment]
+    metrics = classification_metrics(keyed, keys).join(auc_exact(keyed, keys), keys).join(error_exposure(keyed, amount, keys), keys)
+    both = (F.col("tp") + F.col("fn") > 0) & (F.col("tn") + F.col("fp") > 0)
+    return metrics.withColumns({**{c: F.nullif(F.col(c), F.lit(null)) for c in segment}, **{c: F.when(both, F.col(c)) for c in ("auc_roc", "auc_pr")}})
+
+
 def model_comparison(scores: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """Metrics and exact AUCs per group, ranked by AUC-ROC (ties share the lower rank)."""
     metrics = classification_metrics(scores, group)

@@ -89,6 +89,11 @@ def collect_fills(fills: DataFrame, spec: PortfolioSpec = CREDIT) -> dict[str, f
     return got
 
 
+def checked_fills(fills: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """The fill values, or an error that names the predictors without any value."""
+    return fills.sparkSession.createDataFrame(sorted(collect_fills(fills, spec).items()), "feature string, fill_value double")
+
+
 def filled(col: str, value: float):
     """The numeric column with NULL and NaN replaced by ``value``."""
     x = F.col(col).cast("double")

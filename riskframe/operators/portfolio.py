@@ -168,6 +168,28 @@ def latest_per_key(trusted: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFram
     return dated.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
+def vintage_curve(active: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """Rows, balance and balance 30 or more days past due by cohort and months on book; the special day code is not late."""
+    opened, days, balance = F.col(spec.origination_col), F.col(spec.days_col), F.col(spec.balance_col)
+    on_book = (12 * (F.col(spec.year_col) - F.year(opened)) + F.col(spec.month_col) - F.month(opened)).cast("long")
+    curve = active.groupBy(F.date_format(opened, "yyyy-MM").alias("cosecha"), on_book.alias("meses_en_libros")).agg(
+        F.count(F.lit(1)).alias("registros"), F.sum(balance).alias("saldo_total"),
+        F.coalesce(F.sum(F.when((days >= 30) & (days != 999), balance)), F.lit(0.0)).alias("saldo_mora_30"))
+    return curve.withColumn("pct_saldo_mora_30", F.try_divide("saldo_mora_30", "saldo_total"))
+
+
+def rating_migration(active: DataFrame, year: int, month: int, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """Counts obligations by their worst rating in the month before and in the given month."""
+    number = 12 * F.col(spec.year_col) + F.col(spec.month_col)
+    now, rating = 12 * year + month, F.trim(spec.rating_col)
+    rows = active.where(number.isin(now, now - 1)).groupBy(F.trim(spec.key_col).alias("key")).agg(
+        F.count_if(number == now - 1).alias("before"), F.count_if(number == now).alias("after"),
+        F.max(F.when(number == now - 1, rating)).alias("calificacion_anterior"), F.max(F.when(number == now, rating)).alias("calificacion_actual"))
+    pairs = rows.where("before > 0 and after > 0").groupBy("calificacion_anterior", "calificacion_actual").agg(F.count(F.lit(1)).alias("obligaciones"))
+    same = F.sum("obligaciones").over(Window.partitionBy("calificacion_anterior"))
+    return pairs.withColumn("pct_origen", F.col("obligaciones") / same)
+
+
 def merge_latest(current: DataFrame | None, load: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
     """Merges a load into a current-state table; an older month never replaces a newer one."""
     both = load if current is None else current.unionByName(load)

@@ -44,8 +44,10 @@ def _public(df: DataFrame) -> DataFrame:
 
 # Frame, label, key and split -------------------------------------------------------
 
-def missing_predictor_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    missing = D.missing_predictors(trusted_frame(spark, data_dir).columns)
+def missing_predictor_check(spark: SparkSession, data_dir: str, trusted: str | None = None) -> DataFrame:
+    """Predictors absent from the stored trusted table at ``trusted``, or from the one the snapshot gives."""
+    table = spark.read.parquet(trusted) if trusted else trusted_frame(spark, data_dir)
+    missing = D.missing_predictors(table.columns)
     return spark.createDataFrame([(m,) for m in missing], "missing_column string")
 
 
@@ -119,11 +121,11 @@ def one_hot_slot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_imputation_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.median_fills(_train(spark, data_dir))
+    return FE.checked_fills(FE.median_fills(_train(spark, data_dir)))
 
 
 def median_imputation_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.approx_median_fills(_train(spark, data_dir))
+    return FE.checked_fills(FE.approx_median_fills(_train(spark, data_dir)))
 
 
 def numeric_scale_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +276,7 @@ def save_reload_model_check(spark: SparkSession, data_dir: str, config: RunConfi
             before = M.score(model, test, config.run_id, name).select(
                 "record_key", F.col("prediction").alias("p0"), F.col("risk_probability").alias("q0"),
                 F.monotonically_increasing_id().alias("__row"))
-            reloaded = M.load_model(path)
+            reloaded = M.load_model_in(spark.newSession(), path)
             after = M.score(reloaded, test, config.run_id, name).select(
                 F.col("prediction").alias("p1"), F.col("risk_probability").alias("q1"),
                 F.monotonically_increasing_id().alias("__row"))

@@ -18,7 +18,8 @@ from riskframe.operators import portfolio as P
 from riskframe.operators import profiling as R
 from riskframe.operators.cleaning import build_trusted, filter_active
 from riskframe.sources.tables import (
-    fresh_workspace, read_snapshot, read_table, read_trusted, write_report, write_trusted,
+    fresh_workspace, read_snapshot, read_table, read_trusted, read_version, write_report, write_trusted,
+    write_trusted_month, write_version,
 )
 from riskframe.spec import CREDIT, PortfolioSpec
 
@@ -94,13 +95,13 @@ def load_month(spark: SparkSession, raw: DataFrame, output: str, year: int, mont
                spec: PortfolioSpec = CREDIT) -> DataFrame:
     """Cleans one (year, month) of ``raw`` and replaces only that partition of ``output``.
 
-    Dynamic partition overwrite commits the month atomically per partition, so a
-    rerun, or a rerun after a stopped load, leaves exactly one copy of the month.
+    The month's own folder is overwritten, so a rerun, also after a stopped load,
+    leaves exactly one copy of the month, and a month without rows ends up empty.
     """
     month_rows = build_trusted(raw, spec).where(
         (F.col(spec.year_col) == year) & (F.col(spec.month_col) == month)
     )
-    write_trusted(month_rows, output, spec, months_only=True)
+    write_trusted_month(month_rows, output, year, month, spec)
     return read_trusted(spark, output, spec).where(
         (F.col(spec.year_col) == year) & (F.col(spec.month_col) == month)
     )
@@ -161,9 +162,18 @@ def monthly_snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_obligation_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merges the snapshot into a current-state table keyed by obligation number and writes it."""
     output = output or fresh_workspace(spark, "current_state")
-    current = P.merge_latest(None, trusted_frame(spark, data_dir))
-    current.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output).select(*CREDIT.trusted_columns)
+    write_version(P.merge_latest(read_version(spark, output), trusted_frame(spark, data_dir)), output)
+    return read_version(spark, output).select(*CREDIT.trusted_columns)
+
+
+def vintage_delinquency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of active balance 30 or more days past due by origination month and months on book."""
+    return P.vintage_curve(active_frame(spark, data_dir))
+
+
+def rating_migration_matrix(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 4) -> DataFrame:
+    """Obligations active in a month and the one before, by their ratings in both."""
+    return P.rating_migration(active_frame(spark, data_dir), year, month)
 
 
 def impossible_date_check(spark: SparkSession, data_dir: str) -> DataFrame:

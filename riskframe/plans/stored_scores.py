@@ -38,3 +38,12 @@ def run_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.decile_lift(_scores(spark, data_dir))
+
+
+def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of each run and model per product and loan purpose; scores without a stored record count as unknown."""
+    segment = ["TipoDeObligacion", "Destino"]
+    records = read_table(spark, data_dir, "scored_records").select("run_id", "record_key", *segment, "ValorSaldoTotal")
+    metrics = E.segment_metrics(_scores(spark, data_dir).join(records, ["run_id", "record_key"], "left"), segment, "ValorSaldoTotal")
+    return metrics.select("run_id", "model", *segment, "test_rows", "tn", "fp", "fn", "tp", "accuracy", "precision_positive", "recall_positive",
+                          "f1_positive", "auc_roc", "auc_pr", "fn_saldo_expuesto", "fp_saldo_expuesto")

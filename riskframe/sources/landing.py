@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -38,6 +39,7 @@ def _records(text: str) -> Iterator[list[str]]:
     end = text.find("\n")
     if end < 0:
         return iter(())
+    csv.field_size_limit(sys.maxsize)  # a quoted field may be of any length
     body = io.StringIO(text[end + 1:], newline="")
     return csv.reader(body, delimiter="\t", quotechar='"', doublequote=True, strict=False)
 
@@ -52,7 +54,7 @@ def header_status(files: DataFrame, expected: Sequence[str]) -> DataFrame:
             contents = batch.column("content").to_pylist()
             out = {"path": [], "accepted": [], "reason": [], "header": []}
             for path, content in zip(paths, contents):
-                head = content[: 1 << 16] if content is not None else b""
+                head = content.split(b"\n", 1)[0] if content is not None else b""
                 header = _header(_text(head)) if content is not None else []
                 ok = header == expected
                 if content is None:

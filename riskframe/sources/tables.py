@@ -83,9 +83,40 @@ def write_trusted(df: DataFrame, path: str, spec: PortfolioSpec = CREDIT, months
     writer.parquet(path)
 
 
+def write_trusted_month(df: DataFrame, path: str, year: int, month: int, spec: PortfolioSpec = CREDIT) -> None:
+    """Makes one month of the trusted table hold exactly the rows of ``df``, also when there are none."""
+    rows = df.drop(spec.year_col, spec.month_col)
+    rows.write.mode("overwrite").parquet(os.path.join(path, f"{spec.year_col}={year}", f"{spec.month_col}={month}"))
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of all complete versions under ``root``."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(conf)
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and files.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS")))
+
+
+def read_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version of a table that is rewritten as a whole, if there is one."""
+    found = _versions(spark, root)
+    return spark.read.parquet(f"{root}/v={found[-1]}") if found else None
+
+
+def write_version(df: DataFrame, root: str) -> None:
+    """Writes the next version; readers see it once it is complete, and a stopped write leaves the old one current.
+
+    Older versions stay until whoever runs the table removes them.
+    """
+    found = _versions(df.sparkSession, root)
+    df.write.mode("overwrite").parquet(f"{root}/v={found[-1] + 1 if found else 1}")
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Overwrites ``path`` with one CSV file with a header. For small aggregates only."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_scores(df: DataFrame, root: str, run_id: str, model: str) -> str:

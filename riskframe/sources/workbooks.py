@@ -12,11 +12,12 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +57,10 @@ def _text_of(elem) -> str:
     return "".join(parts)
 
 
+#: What the parts of a damaged workbook raise.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ValueError, ET.ParseError, IndexError, NotImplementedError)
+
+
 class Workbook:
     """The parts of one workbook needed to read a sheet."""
 
@@ -80,6 +85,7 @@ class Workbook:
         target = rels.get(rid, "")
         self.part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         self.shared = []
+        self.bad_cells: list[tuple[str | None, str]] = []
         if "xl/sharedStrings.xml" in self.zip.namelist():
             for _, elem in ET.iterparse(io.BytesIO(self.zip.read("xl/sharedStrings.xml"))):
                 if _local(elem.tag) == "si":
@@ -98,11 +104,15 @@ class Workbook:
             if _local(child.tag) == "v":
                 raw = child.text or ""
         if kind == "s" and raw != "":
-            return self.shared[int(raw)]
+            try:
+                return self.shared[int(raw)]
+            except (ValueError, IndexError):
+                self.bad_cells.append((cell.get("r"), f"no shared string {raw}"))
+                return ""
         return raw
 
     def dimension(self) -> str | None:
-        for _, elem in ET.iterparse(self.zip.open(self.part)):
+        for _, elem in ET.iterparse(self.zip.open(self.part), events=("start",)):
             name = _local(elem.tag)
             if name == "dimension":
                 return elem.get("ref")
@@ -166,7 +176,7 @@ def _inspect_one(path: str, content: bytes, expected: list[str], sheet: str) ->
         return {"path": path, "sheets": [n for n, _ in book.sheets], "sheet": book.sheet, "dimension": ref,
                 "row_count": end_row, "column_count": end_col if end_col is not None else len(headers),
                 "headers": headers, "headers_match": headers == expected}
-    except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError, IndexError):
+    except _DAMAGE:
         return {"path": path, "sheets": None, "sheet": None, "dimension": None, "row_count": None,
                 "column_count": 0, "headers": None, "headers_match": False}
 
@@ -228,7 +238,7 @@ def workbook_rows(files: DataFrame, columns: Sequence[str] = CREDIT.raw_columns,
                             out[c].append(cells.get(i, "") if i <= use else "")
                         if len(out["path"]) >= BATCH_ROWS:
                             yield flush()
-                except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError, IndexError):
+                except _DAMAGE:
                     continue
         if out["path"]:
             yield flush()
@@ -239,6 +249,31 @@ def workbook_rows(files: DataFrame, columns: Sequence[str] = CREDIT.raw_columns,
     return files.select("path", "content").mapInArrow(run, schema)
 
 
+def workbook_problems(files: DataFrame, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """(path, cell, reason): cells whose text is missing, whose rows are kept, and files that can't be read to the end (no cell)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                book = None
+                try:
+                    book = Workbook(content or b"", sheet)
+                    for _ in book.rows():
+                        pass
+                except _DAMAGE as e:
+                    out.append({"path": path, "cell": None, "reason": f"{type(e).__name__}: {e}"})
+                out += [{"path": path, "cell": cell, "reason": reason} for cell, reason in (book.bad_cells if book else ())]
+            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([(n, pa.string()) for n in ("path", "cell", "reason")]))
+
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(run, "path string, cell string, reason string")
+
+
+def file_key(path: str = "path") -> Column:
+    """A folder name for a file: its name and a digest of its full path, as two folders may hold one name."""
+    return F.concat(F.regexp_extract(F.col(path), r"([^/]+)$", 1), F.lit("-"), F.substring(F.sha2(F.col(path), 256), 1, 12))
+
+
 def normalize_dates(rows: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
     """Sheet rows with the date columns written as ``yyyy-MM-dd`` where they can be read."""
     return rows.withColumns({c: normalize_sheet_date(c) for c in spec.date_columns})
@@ -246,14 +281,14 @@ def normalize_dates(rows: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
 
 def write_tsv(rows: DataFrame, output: str, columns: Sequence[str] = CREDIT.raw_columns,
               by: str = "workbook") -> None:
-    """One UTF-8 tab-separated file per workbook (folder ``<by>=<file name>``), with a header.
+    """One UTF-8 tab-separated file per workbook (folder ``<by>=<file name>-<digest of its path>``), with a header.
 
     A workbook's rows are produced by the one task that read its file, so each
     task writes whole workbooks and no shuffle is needed.  Only the folders of
     the workbooks written are replaced.  Double quotes quote fields, doubled
     inside; values are not trimmed.
     """
-    named = rows.withColumn(by, F.regexp_extract(F.col("path"), r"([^/]+)$", 1))
+    named = rows.withColumn(by, file_key())
     (named.select(by, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
      .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -105,7 +105,7 @@ def start_workbook_landing(spark: SparkSession, workbooks: str, output: str, che
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = W.normalize_dates(W.workbook_rows(batch, spec.raw_columns), spec).withColumn(
-            "workbook", F.regexp_extract(F.col("path"), r"([^/]+)$", 1)).persist()
+            "workbook", W.file_key()).persist()
         try:
             W.write_tsv(rows.drop("workbook"), os.path.join(output, "tsv"), spec.raw_columns)
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workbook")

@@ -6,8 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riskframe.operators.portfolio import merge_latest
-from riskframe.plans.portfolio import load_month, trusted_frame
-from riskframe.sources.tables import read_snapshot, read_trusted
+from riskframe.plans.portfolio import load_month, rating_migration_matrix, trusted_frame, vintage_delinquency_curve
+from riskframe.sources.tables import read_snapshot, read_trusted, read_version, write_report, write_version
 
 
 def test_month_load_replaces_only_its_partition(spark, sf001):
@@ -38,3 +38,37 @@ def test_latest_state_is_order_free(spark, sf001):
         in_april, "NumeroDeObligacion")
     kept = both.join(both_months, "NumeroDeObligacion")
     assert kept.count() > 0 and kept.where(F.col("Mes") == 3).count() == 0
+
+
+def test_a_month_without_rows_ends_up_empty(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="loads-"), "trusted")
+    raw = read_snapshot(spark, sf001)
+    assert load_month(spark, raw, out, 2026, 3).count() > 0
+    load_month(spark, raw, out, 2026, 4)
+    assert load_month(spark, raw.limit(0), out, 2026, 3).count() == 0
+    assert read_trusted(spark, out).where("Mes = 4").count() > 0
+
+
+def test_a_smaller_load_keeps_the_other_rows_of_a_table(spark, sf001):
+    out = tempfile.mkdtemp(prefix="loads-")
+    trusted = trusted_frame(spark, sf001)
+    write_version(merge_latest(read_version(spark, out), trusted), out)
+    before = read_version(spark, out).count()
+    os.makedirs(os.path.join(out, "v=2"))  # as a stopped write leaves it
+    write_version(merge_latest(read_version(spark, out), trusted.where("Mes = 3").limit(50)), out)
+    assert read_version(spark, out).count() == before and os.path.exists(os.path.join(out, "v=2", "_SUCCESS"))
+
+
+def test_reports_keep_outer_spaces(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="report-"), "r")
+    write_report(spark.createDataFrame([("A1",), ("A1 ",)], "value string"), out)
+    assert {r.value for r in spark.read.text(out).collect()} == {"value", "A1", "A1 "}
+
+
+def test_cohorts_and_migrations_cover_all_rows(spark, sf001):
+    active = trusted_frame(spark, sf001).where("not credito_cerrado")
+    assert vintage_delinquency_curve(spark, sf001).agg(F.sum("registros")).first()[0] == active.count()
+    months = active.groupBy(F.trim("NumeroDeObligacion")).agg(F.count_distinct("Mes").alias("n")).where("n = 2").count()
+    matrix = rating_migration_matrix(spark, sf001)
+    assert matrix.agg(F.sum("obligaciones")).first()[0] == months > 0
+    assert all(abs(r[1] - 1) < 1e-9 for r in matrix.groupBy("calificacion_anterior").agg(F.sum("pct_origen")).collect())

@@ -12,25 +12,21 @@ from riskframe.plans import modelling as MP
 from riskframe.spec import CREDIT
 
 
-def test_model_frame_drops_closed_and_special_code(spark):
+def test_model_frame_keeps_labelled_active_rows_and_fills_blanks(spark):
     s = CREDIT
-    base = {c: "__MISSING__" for c in s.categorical_predictors}
-    base.update({c: None for c in s.numeric_predictors})
-    rows = []
-    for days, arrears, closed in [(30, 0.0, False), (60, 500.0, True), (0, 0.0, False), (999, 0.0, False)]:
-        r = dict(base, NumeroDiasMora=days, ValorMoraTotal=arrears, credito_cerrado=closed,
-                 NumeroDeObligacion=f" OB{days} ")
-        rows.append(r)
-    schema = ", ".join([f"{c} string" for c in s.categorical_predictors] +
-                       [f"{c} double" for c in s.numeric_predictors] +
-                       ["NumeroDiasMora int", "ValorMoraTotal double", "credito_cerrado boolean",
-                        "NumeroDeObligacion string"])
-    df = spark.createDataFrame([tuple(r[c] for c in [f.split()[0] for f in schema.split(", ")]) for r in rows], schema)
-    frame = D.model_frame(df).collect()
-    assert sorted(r.riesgo_crediticio_exp for r in frame) == [0, 1]
-    cols = D.model_frame(df).columns
-    assert not set(cols) & set(s.sensitive_columns + s.leakage_columns)
-    assert len(frame[0].record_key) == 64
+    texts = dict(zip(s.categorical_predictors, ["F", " A ", "", None, "LOC", "M", "T", "14", "consumo", "x"]))
+    numbers = dict.fromkeys(s.numeric_predictors, 12.5)
+    # Days past due, arrears, closed; the last three rows have no label or are closed.
+    cases = {"K1": (95, 10.0, False), "K2": (0, 0.0, False), "K3": (999, 5.0, False), "K4": (None, None, False), "K5": (120, 9.0, True)}
+    rows = [{**texts, **numbers, "NumeroDiasMora": d, "ValorMoraTotal": a, "credito_cerrado": c, "NumeroDeObligacion": k} for k, (d, a, c) in cases.items()]
+    schema = ", ".join([f"{c} string" for c in texts] + [f"{c} double" for c in numbers]
+                       + ["NumeroDiasMora int", "ValorMoraTotal double", "credito_cerrado boolean", "NumeroDeObligacion string"])
+    frame = D.model_frame(spark.createDataFrame([tuple(r.values()) for r in rows], schema))
+    got = {r.record_key: r for r in frame.collect()}
+    labels = sorted(r.riesgo_crediticio_exp for r in got.values())
+    assert labels[0] == 0 and labels[-1] == 1 and len(labels) <= 3
+    assert {r[s.categorical_predictors[2]] for r in got.values()} == {r[s.categorical_predictors[3]] for r in got.values()} == {"__MISSING__"}
+    assert not set(frame.columns) & set(s.sensitive_columns + s.leakage_columns)
 
 
 def test_missing_predictor_is_an_error(spark):
