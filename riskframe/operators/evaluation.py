@@ -62,10 +62,9 @@ def _curve_points(scores: DataFrame, group: Sequence[str], label: str, score: st
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum(1 - F.col(label).cast("long")).alias("neg"),
     )
-    points = running_totals(per_score, group, [F.desc(score)], ["pos", "neg"])
-    totals = per_score.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return points.join(totals, list(group), "inner").withColumnsRenamed(
-        {"cum_pos": "tp", "cum_neg": "fp", "position": "rank"})
+    points = running_totals(per_score, group, [F.desc(score)], ["pos", "neg"], totals=True)
+    return points.withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp", "position": "rank",
+                                      "total_pos": "P", "total_neg": "N", "group_rows": "last_rank"})
 
 
 def _areas(points: DataFrame, prev_tp, prev_fp) -> list:
@@ -98,13 +97,11 @@ def auc_binned(scores: DataFrame, group: Sequence[str] = GROUP, label: str = LAB
                num_bins: int = 1000) -> DataFrame:
     """Areas from a curve down-sampled to about ``num_bins`` points at evenly spaced score ranks.
 
-    Only the kept points (at most ``num_bins`` + 1 per group) are windowed.
+    Only the kept points (at most twice ``num_bins`` per group) are windowed.
     """
     points = _curve_points(scores, group, label, score)
-    distinct = points.groupBy(*group).agg(F.max("rank").alias("D"))
-    step = F.greatest(F.floor(F.col("D") / num_bins), F.lit(1))
-    kept = points.join(distinct, list(group), "inner").where(
-        ((F.col("rank") % step) == 0) | (F.col("rank") == F.col("D")))
+    step = F.greatest(F.floor(F.col("last_rank") / num_bins), F.lit(1))
+    kept = points.where(((F.col("rank") % step) == 0) | (F.col("rank") == F.col("last_rank")))
     w = Window.partitionBy(*group).orderBy("rank")
     prev_tp = F.coalesce(F.lag("tp").over(w), F.lit(0))
     prev_fp = F.coalesce(F.lag("fp").over(w), F.lit(0))
@@ -152,11 +149,10 @@ def model_comparison(scores: DataFrame, group: Sequence[str] = GROUP) -> DataFra
 def decile_lift(scores: DataFrame, group: Sequence[str] = GROUP, label: str = LABEL, score: str = SCORE,
                 key: str = "record_key") -> DataFrame:
     """Per group and score decile (probability descending, key ascending): rows, positives, lift."""
-    ordered = running_totals(scores.select(*group, label, score, key), group, [F.desc(score), F.asc(key)])
-    sizes = scores.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"), F.avg(F.col(label).cast("double")).alias("__rate"))
-    with_n = ordered.join(sizes, list(group), "inner")
-    decile = (1 + F.floor(10 * (F.col("position") - 1) / F.col("__n"))).cast("int")
-    per = with_n.groupBy(*group, decile.alias("decile"), "__rate").agg(
+    ordered = running_totals(scores.select(*group, label, score, key), group, [F.desc(score), F.asc(key)], [label], totals=True)
+    ordered = ordered.withColumn("__rate", F.col(f"total_{label}") / F.col("group_rows"))
+    decile = (1 + F.floor(10 * (F.col("position") - 1) / F.col("group_rows"))).cast("int")
+    per = ordered.groupBy(*group, decile.alias("decile"), "__rate").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col(label).cast("long")).alias("positives"),
         F.min(score).alias("min_probability"),

@@ -108,19 +108,21 @@ def scale_factors(train: DataFrame, fills: dict[str, float], spec: PortfolioSpec
 
 def vector_entries(rows: DataFrame, layout: DataFrame, fills: dict[str, float], key: str = "record_key",
                    spec: PortfolioSpec = CREDIT) -> DataFrame:
-    """(key, slot, value) for every non-zero slot of each row's assembled feature vector."""
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in spec.categorical_predictors
-    ])
-    long = rows.select(F.col(key), F.inline(pairs))
-    levels = layout.where(F.col("level").isNotNull() & (F.col("level") != UNKNOWN_LEVEL)).select(
-        "feature", "level", F.col("slot").alias("__seen"))
-    unknown = layout.where(F.col("level") == UNKNOWN_LEVEL).select("feature", F.col("slot").alias("__unk"))
-    cats = long.join(levels, ["feature", "level"], "left").join(unknown, "feature", "inner").select(
-        key, F.coalesce("__seen", "__unk").alias("slot"), F.lit(1.0).alias("value"))
-    numeric_slots = {r.feature: r.slot for r in layout.where(F.col("level").isNull()).collect()}
-    nums = rows.select(F.col(key), F.inline(F.array(*[
-        F.struct(F.lit(numeric_slots[c]).cast("int").alias("slot"), filled(c, fills[c]).alias("value"))
-        for c in spec.numeric_predictors
-    ]))).where(F.col("value") != 0)
-    return cats.unionByName(nums).select(key, F.col("slot").cast("int"), "value")
+    """(key, slot, value) for every non-zero slot of each row's assembled feature vector.
+
+    The layout, one row per category level as in the fitted indexers, becomes
+    part of the expression, so rows are neither joined nor shuffled.
+    """
+    slots: dict[str, dict] = {}
+    for r in layout.collect():
+        slots.setdefault(r.feature, {})[r.level] = r.slot
+
+    def category_slot(c: str):
+        unknown = F.lit(slots[c][UNKNOWN_LEVEL])
+        seen = [F.lit(x) for level, slot in slots[c].items() if level != UNKNOWN_LEVEL for x in (level, slot)]
+        return F.coalesce(F.try_element_at(F.create_map(*seen), F.col(c)), unknown) if seen else unknown
+
+    entries = [(category_slot(c), F.lit(1.0)) for c in spec.categorical_predictors if c in slots]
+    entries += [(F.lit(slots[c][None]), filled(c, fills[c])) for c in spec.numeric_predictors]
+    pairs = F.array(*[F.struct(slot.cast("int").alias("slot"), value.alias("value")) for slot, value in entries])
+    return rows.select(F.col(key), F.inline(pairs)).where(F.col("value") != 0)

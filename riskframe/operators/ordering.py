@@ -31,9 +31,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs) -> Column:
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence, values: Sequence[str] = (),
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, totals: bool = False) -> DataFrame:
     """Adds ``position`` (1-based) and inclusive running sums ``cum_<v>`` within each group.
 
+    With ``totals``, also ``group_rows`` and ``total_<v>`` of the whole group.
+    They come from the per-slice totals, so no row is joined on its group alone.
+
     ``order`` holds column names or sort expressions.  Rows tied on the full
     order get distinct positions in an arbitrary order; add a unique
     tie-breaker when positions of tied rows matter.
@@ -61,10 +64,14 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence, va
     )
     before = Window.partitionBy(*group_cols).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     renamed = {g: f"__og{i}" for i, g in enumerate(group_cols)}
+    group_w = Window.partitionBy(*group_cols)
+    whole = [F.sum("__n").over(group_w).alias("group_rows"),
+             *[F.sum(f"__t_{v}").over(group_w).alias(f"total_{v}") for v in values]] if totals else []
     offsets = slices.select(
         F.col("__slice").alias("__oslice"), *[F.col(g).alias(renamed[g]) for g in group_cols],
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__off_{v}") for v in values],
+        *whole,
     )
     on = _null_safe_on(local, offsets, [("__slice", "__oslice")] + [(g, renamed[g]) for g in group_cols])
     joined = local.join(offsets, on, "inner")
@@ -72,6 +79,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence, va
         *[F.col(c) for c in df.columns],
         (F.col("__lpos") + F.col("__off_n")).alias("position"),
         *[(F.col(f"__lcum_{v}") + F.col(f"__off_{v}")).alias(f"cum_{v}") for v in values],
+        *(["group_rows", *[f"total_{v}" for v in values]] if totals else []),
     )
 
 
@@ -80,24 +88,19 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """Per group, the smallest non-NULL, non-NaN value v with at least a share p of values <= v.
 
     The same result as ``percentile_disc``, but no group is held in one task:
-    values are positioned by ``running_totals`` and the value at position
-    ceil(p * n) is picked.
+    equal values are counted first, ``running_totals`` adds up the counts, and
+    the value that covers position ceil(p * n) is picked.
     """
     group_cols = list(group_cols)
     v = F.col(value_col).cast("double")
-    clean = df.select(*group_cols, v.alias("__v")).where(v.isNotNull() & ~F.isnan(v))
-    counts = clean.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__cnt"))
-    ranked = running_totals(clean, group_cols, ["__v"])
-    renamed = {g: f"__wg{i}" for i, g in enumerate(group_cols)}
-    wanted = counts.select(*[F.col(g).alias(renamed[g]) for g in group_cols], *[
-        F.greatest(F.ceil(F.col("__cnt") * F.lit(float(p))), F.lit(1)).alias(f"__at_{name}")
-        for p, name in zip(ps, names)
-    ])
-    hit = F.lit(False)
-    for name in names:
-        hit = hit | (F.col("position") == F.col(f"__at_{name}"))
-    on = _null_safe_on(ranked, wanted, [(g, renamed[g]) for g in group_cols])
-    picked = ranked.join(wanted, on, "inner").where(hit)
-    return picked.groupBy(*group_cols).agg(*[
-        F.max(F.when(F.col("position") == F.col(f"__at_{name}"), F.col("__v"))).alias(name) for name in names
+    clean = df.select(*group_cols, v.alias("value")).where(v.isNotNull() & ~F.isnan(v))
+    counted = clean.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = running_totals(counted, group_cols, ["value"], ["rows"], totals=True)
+
+    def covers(p: float) -> Column:
+        at = F.greatest(F.ceil(F.col("total_rows") * F.lit(float(p))), F.lit(1))
+        return (F.col("cum_rows") >= at) & (F.col("cum_rows") - F.col("rows") < at)
+
+    return ranked.groupBy(*group_cols).agg(*[
+        F.max(F.when(covers(p), F.col("value"))).alias(name) for p, name in zip(ps, names)
     ])
