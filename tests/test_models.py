@@ -12,6 +12,7 @@ from riskframe.operators import features as FE
 from riskframe.operators import models as M
 from riskframe.plans import modelling, stored_scores
 from riskframe.plans.full_run import run_pipeline
+from riskframe.spec import CREDIT
 
 SMALL = replace(modelling.DEFAULT_RUN, rf_trees=3, rf_max_depth=3, lr_max_iter=5)
 
@@ -32,6 +33,16 @@ def test_vectors_names_and_layout_agree(spark, smallest):
     run.split.unpersist()
 
 
+def test_each_row_gets_the_slots_of_its_levels_and_filled_numbers(spark):
+    spec = replace(CREDIT, categorical_predictors=("colour", "shape"), numeric_predictors=("size",))
+    train = spark.createDataFrame([("red", None, 1.0), ("red", None, 2.0), ("blue", None, 3.0)], "colour string, shape string, size double")
+    layout = FE.slot_layout(FE.category_index(train.fillna("none"), spec), spec)
+    rows = spark.createDataFrame([("a", "blue", "none", None), ("b", "green", None, 0.0)], "record_key string, colour string, shape string, size double")
+    got = sorted(tuple(r) for r in FE.vector_entries(rows, layout, {"size": 2.0}, spec=spec).collect())
+    # Slots: red, blue, unknown colour, none, unknown shape, size.
+    assert got == [("a", 1, 1.0), ("a", 3, 1.0), ("a", 5, 2.0), ("b", 2, 1.0), ("b", 4, 1.0)]
+
+
 def test_a_model_loaded_in_a_new_session_scores_alike(spark, smallest):
     assert [(r.rows > 0, r.mismatches) for r in modelling.save_reload_model_check(spark, smallest, SMALL).collect()] == [(True, 0)] * 2
 
