@@ -30,6 +30,10 @@ from riskframe.sources import workbooks as W
 from riskframe.spec import CREDIT, PortfolioSpec
 
 
+#: Files that one micro-batch takes, where results don't depend on it: they are decoded side by side.
+FILES_PER_BATCH = 64
+
+
 def file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """New files under ``folder`` as (path, modificationTime, length, content), oldest first."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,14 +55,14 @@ def trusted_rows(files: DataFrame, expected: Sequence[str], spec: PortfolioSpec
 
 def start_landing_to_trusted(spark: SparkSession, landing: str, expected: Sequence[str], trusted: str,
                              quarantine: str, checkpoint: str, until_caught_up: bool = True,
-                             spec: PortfolioSpec = CREDIT) -> list[StreamingQuery]:
+                             spec: PortfolioSpec = CREDIT, files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
     """Appends each new accepted file to the trusted table; records rejected files in quarantine."""
-    files = file_stream(spark, landing)
+    files = file_stream(spark, landing, files_per_batch)
     rows = trusted_rows(files, expected, spec)
     rows_writer = (rows.writeStream.format("parquet").partitionBy(spec.year_col, spec.month_col)
                    .option("path", trusted).option("checkpointLocation", os.path.join(checkpoint, "trusted"))
                    .outputMode("append"))
-    rejected = L.header_status(file_stream(spark, landing), expected).where(~F.col("accepted")).select(
+    rejected = L.header_status(file_stream(spark, landing, files_per_batch), expected).where(~F.col("accepted")).select(
         "path", "reason")
     rejected_writer = (rejected.writeStream.format("parquet").option("path", quarantine)
                        .option("checkpointLocation", os.path.join(checkpoint, "quarantine")).outputMode("append"))
@@ -97,7 +101,8 @@ def start_aging_totals(spark: SparkSession, landing: str, expected: Sequence[str
 
 
 def start_workbook_landing(spark: SparkSession, workbooks: str, output: str, checkpoint: str,
-                           until_caught_up: bool = True, spec: PortfolioSpec = CREDIT) -> StreamingQuery:
+                           until_caught_up: bool = True, spec: PortfolioSpec = CREDIT,
+                           files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Lands each new workbook's sheet as one TSV (dates normalised) and keeps its rows as Parquet.
 
     ``output/tsv/workbook=<name>`` holds the TSV; ``output/rows`` the landed rows.
@@ -113,5 +118,5 @@ def start_workbook_landing(spark: SparkSession, workbooks: str, output: str, che
         finally:
             rows.unpersist()
 
-    writer = file_stream(spark, workbooks).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = file_stream(spark, workbooks, files_per_batch).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _start(writer, until_caught_up)
