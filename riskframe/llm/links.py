@@ -69,6 +69,55 @@ def bucket_links(rows: DataFrame, most_bits: int | None = None) -> DataFrame:
     return found.select("a", "b").unionByName(across).where("a != b").distinct()
 
 
+def bucket_pairs(rows: DataFrame, most: int = NEIGHBOURS + 1) -> DataFrame:
+    """All pairs of nodes that share a small bucket, and links that tie the nodes of each larger one together.
+
+    ``rows`` has ``key`` (the bucket) and ``node``, both long.  Returns distinct
+    ``a`` < ``b`` and ``crowded``: false for the pairs of buckets of up to
+    ``most`` rows, true for links from the rows of a larger bucket to its first
+    one.  A bucket that ends or begins a task counts as large, as it may go on
+    in another task.
+    """
+    ordered = rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        key, node = table["key"].to_numpy(), table["node"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        size = np.diff(np.r_[starts, len(key)])
+        large = size > most
+        large[[0, -1]] = True
+        place, crowded = np.arange(len(key)) - np.repeat(starts, size), np.repeat(large, size)
+        tied = np.flatnonzero(crowded & (place > 0))
+        later = [np.flatnonzero(~crowded & (place >= d)) for d in range(1, most)]
+        a = np.concatenate([node[tied - place[tied]], *(node[at - d] for d, at in enumerate(later, 1))])
+        b = np.concatenate([node[tied], *(node[at] for at in later)])
+        edge = np.unique(starts[[0, -1]])
+        yield pa.RecordBatch.from_pydict({
+            "key": np.r_[np.zeros(len(a), np.int64), key[edge]], "a": np.r_[a, node[edge]], "b": np.r_[b, node[edge]],
+            "crowded": np.r_[np.arange(len(a)) < len(tied), np.ones(len(edge), bool)], "edge": np.arange(len(a) + len(edge)) >= len(a)})
+
+    found = ordered.mapInArrow(run, "key long, a long, b long, crowded boolean, edge boolean").checkpoint()
+    edges = found.where("edge").select("key", "a")
+    first = edges.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("parts")).where("parts > 1")
+    across = edges.join(first, "key").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(True).alias("crowded"))
+    return found.where("not edge").select("a", "b", "crowded").unionByName(across).where("a != b").distinct()
+
+
+def components(same: np.ndarray) -> np.ndarray:
+    """The smallest row number that each row of a symmetric link matrix is connected to."""
+    label = np.arange(len(same))
+    while True:
+        least = np.minimum(label, np.where(same, label, len(label)).min(axis=1, initial=len(label)))
+        least = least[least]
+        if np.array_equal(least, label):
+            return label
+        label = least
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """The connected group of each linked node: ``node``, ``group`` (the smallest node in it).
 

@@ -99,3 +99,30 @@ def test_empty_tables(spark, empty):
     for out in (substring_dedup.remove_repeats(empty), jaccard_join.join_similar(empty), line_dedup.find_repeated_lines(empty),
                 decontamination.find_passages(empty, benchmark)):
         assert out.count() == 0
+
+
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Made-up variants of two texts, some of them like only a few others, compared in one or in many blocks."""
+    random = np.random.default_rng(3)
+    sets, rows = [], []
+    for base in range(2):
+        start = [f"b{base}w{i}" for i in range(80)]
+        for _ in range(60):
+            words = start[:random.integers(55, 81)]
+            for at in random.integers(0, len(words), random.integers(0, 4)):
+                words[at] = f"new{random.integers(0, 1000)}"
+            rows.append((len(rows), " ".join(words)))
+            sets.append(frozenset(tuple(words[i:i + 5]) for i in range(len(words) - 4)))
+    near = {s: {t for t in sets if t != s and len(s & t) >= 0.8 * len(s | t)} for s in sets}
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")
+    for block in (500, 7):
+        monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block)
+        got = {r.doc_id: r for r in jaccard_join.join_similar(docs).collect()}
+        assert [got[i].n_links for i in range(len(rows))] == [len(near[s]) for s in sets]
+        for i, s in enumerate(sets):
+            group, todo = {s}, [s]
+            while todo:
+                new = near[todo.pop()] - group
+                group |= new
+                todo += new
+            assert got[i].class_id == min(j for j, t in enumerate(sets) if t in group)
