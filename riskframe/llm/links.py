@@ -9,64 +9,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Links from a row to earlier ones of its bucket.
+#: Links from a row to earlier ones of its bucket, before the bucket counts as crowded.
 NEIGHBOURS = 4
 
 
-def _near(rows: pa.Table, most_bits: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of row numbers: each row with the nearest earlier ones of its bucket, and with the bucket's first."""
-    key, order = rows["key"].to_numpy(), rows["order"].to_numpy()
+def _near(key: np.ndarray, order: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of row numbers, each row with the nearest earlier ones of its bucket and the first, and the rows not compared with all."""
     n = len(key)
-    left, right, left_over = [], [], np.arange(n)
+    left, right, more, left_over = [], [], [], np.arange(n)
     hits, d = np.zeros(n, np.int8), 1
     while len(left_over := left_over[left_over >= d]):
         left_over = left_over[key[left_over] == key[left_over - d]]
-        near = left_over
-        if most_bits is not None:
-            near = near[np.bitwise_count(order[near] ^ order[near - d]) <= most_bits]
+        more.append(left_over[hits[left_over] >= NEIGHBOURS])
+        left_over = left_over[hits[left_over] < NEIGHBOURS]
+        near = left_over[np.bitwise_count(order[left_over] ^ order[left_over - d]) <= most_bits]
         left.append(near)
         right.append(near - d)
         hits[near] += 1
-        left_over = left_over[hits[left_over] < NEIGHBOURS]
         d += 1
     new = np.r_[True, key[1:] != key[:-1]]
     first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     far = np.flatnonzero(np.arange(n) - first > NEIGHBOURS)
-    if most_bits is not None:
-        far = far[np.bitwise_count(order[far] ^ order[first[far]]) <= most_bits]
-    return np.concatenate([*left, far]), np.concatenate([*right, first[far]])
+    far = far[np.bitwise_count(order[far] ^ order[first[far]]) <= most_bits]
+    return np.concatenate([*left, far]), np.concatenate([*right, first[far]]), np.concatenate([far[:0], *more])
 
 
-def bucket_links(rows: DataFrame, most_bits: int | None = None) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes that share a bucket and stand near each other in it.
+def bucket_links(rows: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of nodes that stand near each other in a bucket, and the rows of buckets in which there may be more.
 
     ``rows`` has ``key`` (the bucket), ``order`` (64 bits) and ``node``, all long.
     Rows are sorted by key and order, so a bucket of any size may spread over
-    several tasks.  Each row is linked to the nearest earlier rows of its bucket
-    and to the first one; with ``most_bits``, only to rows whose ``order``
-    differs in at most so many bits, however far off.  The number of links grows
-    with the rows, not with the square of a bucket.  Where a bucket goes over
-    the border of a task, the first rows of its parts are linked.
+    several tasks.  Each row is paired with the nearest earlier rows of its
+    bucket, and with the first one, whose ``order`` differs in at most
+    ``most_bits`` bits.  The number of pairs, distinct ``a`` < ``b``, grows with
+    the rows, not with the square of a bucket.
+
+    The second result has all rows of the buckets where a row has further
+    earlier ones, or that may go on in another task.
     """
     ordered = rows.repartitionByRange("key", "order", "node").sortWithinPartitions("key", "order", "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not sum(b.num_rows for b in batches):
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
         table = pa.Table.from_batches(batches)
-        a, b = _near(table, most_bits)
-        node, key = table["node"].to_numpy(), table["key"].to_numpy()
-        at = np.unique(np.searchsorted(key, key[[0, -1]]))
-        a, b, edge = node[a], node[b], node[at]
-        yield pa.RecordBatch.from_pydict({"key": np.r_[np.zeros(len(a), np.int64), key[at]], "a": np.r_[np.minimum(a, b), edge],
-                                          "b": np.r_[np.maximum(a, b), edge]})
-
-    found = ordered.mapInArrow(run, "key long, a long, b long").checkpoint()
-    edges = found.where("a = b").select("key", "a")
+        key, order, node = (table[c].to_numpy() for c in ("key", "order", "node"))
+        a, b, more = _near(key, order, most_bits)
+        a, b = node[a], node[b]
+        crowded = np.flatnonzero(np.isin(key, np.r_[key[more], key[[0, -1]]]))
+        edge = np.unique(np.searchsorted(key, key[[0, -1]]))
+        yield pa.RecordBatch.from_pydict({
+            "kind": np.repeat(np.array(["pair", "edge", "crowd"]), [len(a), len(edge), len(crowded)]),
+            "key": np.r_[np.zeros(len(a), np.int64), key[edge], key[crowded]],
+            "a": np.r_[np.minimum(a, b), node[edge], node[crowded]], "b": np.r_[np.maximum(a, b), node[edge], order[crowded]]})
+
+    found = ordered.mapInArrow(run, "kind string, key long, a long, b long").checkpoint()
+    edges = found.where("kind = 'edge'").select("key", "a")
     first = edges.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("parts")).where("parts > 1")
     across = edges.join(first, "key").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return found.select("a", "b").unionByName(across).where("a != b").distinct()
+    pairs = found.where("kind = 'pair'").select("a", "b").unionByName(across).where("a != b").distinct()
+    return pairs, found.where("kind = 'crowd'").select("key", F.col("a").alias("node"), F.col("b").alias("order"))
 
 
 def bucket_pairs(rows: DataFrame, most: int = NEIGHBOURS + 1) -> DataFrame:

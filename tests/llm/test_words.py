@@ -126,3 +126,27 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
                 group |= new
                 todo += new
             assert got[i].class_id == min(j for j, t in enumerate(sets) if t in group)
+
+
+def test_lines_of_large_buckets_find_all_their_repeats(spark, monkeypatch):
+    """Made-up lines of the same words in several orders: equal hashes, but only some of them are alike."""
+    random = np.random.default_rng(4)
+    lines = []
+    for _ in range(8):
+        start = random.permutation(30)
+        for _ in range(10):
+            line = start.copy()
+            for at in random.integers(0, 29, 2):
+                line[[at, at + 1]] = line[[at + 1, at]]
+            lines.append(line)
+    lines = [lines[i] for i in random.permutation(len(lines))]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if line_dedup.edit_similar(lines[i], lines[j], 0.8):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(f"w{w}" for w in line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    for block in (1000, 9):
+        monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+        got = {r.doc_id: r.repeated for r in line_dedup.find_repeated_lines(docs).collect()}
+        assert got == {i: [0] if g != i else [] for i, g in enumerate(group)}
