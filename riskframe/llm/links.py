@@ -9,20 +9,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Links from a row to earlier ones of its bucket, before the bucket counts as crowded.
+#: Links from a row to earlier ones of its bucket; others are left to a later comparison.
 NEIGHBOURS = 4
+#: Earlier rows that a row is held against to find those others; in larger buckets all rows are left.
+SCANNED = 1000
 
 
-def _near(key: np.ndarray, order: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of row numbers, each row with the nearest earlier ones of its bucket and the first, and the rows not compared with all."""
+def _near(key: np.ndarray, order: np.ndarray, most_bits: int, scanned: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of row numbers, each row with the nearest earlier ones of its bucket and the first, and which rows are in further pairs."""
     n = len(key)
-    left, right, more, left_over = [], [], [], np.arange(n)
-    hits, d = np.zeros(n, np.int8), 1
+    left, right, left_over = [], [], np.arange(n)
+    hits, more, d = np.zeros(n, np.int8), np.zeros(n, bool), 1
     while len(left_over := left_over[left_over >= d]):
         left_over = left_over[key[left_over] == key[left_over - d]]
-        more.append(left_over[hits[left_over] >= NEIGHBOURS])
-        left_over = left_over[hits[left_over] < NEIGHBOURS]
+        if d > scanned:
+            full = hits[left_over] >= NEIGHBOURS
+            more |= np.isin(key, key[left_over[full]]) if full.any() else False
+            left_over = left_over[~full]
         near = left_over[np.bitwise_count(order[left_over] ^ order[left_over - d]) <= most_bits]
+        full = hits[near] >= NEIGHBOURS
+        more[near[full]] = more[near[full] - d] = True
+        near = near[~full]
         left.append(near)
         right.append(near - d)
         hits[near] += 1
@@ -31,11 +38,11 @@ def _near(key: np.ndarray, order: np.ndarray, most_bits: int) -> tuple[np.ndarra
     first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     far = np.flatnonzero(np.arange(n) - first > NEIGHBOURS)
     far = far[np.bitwise_count(order[far] ^ order[first[far]]) <= most_bits]
-    return np.concatenate([*left, far]), np.concatenate([*right, first[far]]), np.concatenate([far[:0], *more])
+    return np.concatenate([*left, far]), np.concatenate([*right, first[far]]), more
 
 
 def bucket_links(rows: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of nodes that stand near each other in a bucket, and the rows of buckets in which there may be more.
+    """Pairs of nodes that stand near each other in a bucket, and the rows that may be in further pairs.
 
     ``rows`` has ``key`` (the bucket), ``order`` (64 bits) and ``node``, all long.
     Rows are sorted by key and order, so a bucket of any size may spread over
@@ -44,8 +51,8 @@ def bucket_links(rows: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]
     ``most_bits`` bits.  The number of pairs, distinct ``a`` < ``b``, grows with
     the rows, not with the square of a bucket.
 
-    The second result has all rows of the buckets where a row has further
-    earlier ones, or that may go on in another task.
+    The second result has the rows that are in pairs beyond those, and all rows
+    of buckets that may go on in another task.
     """
     ordered = rows.repartitionByRange("key", "order", "node").sortWithinPartitions("key", "order", "node")
 
@@ -55,9 +62,9 @@ def bucket_links(rows: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]
             return
         table = pa.Table.from_batches(batches)
         key, order, node = (table[c].to_numpy() for c in ("key", "order", "node"))
-        a, b, more = _near(key, order, most_bits)
+        a, b, more = _near(key, order, most_bits, SCANNED)
         a, b = node[a], node[b]
-        crowded = np.flatnonzero(np.isin(key, np.r_[key[more], key[[0, -1]]]))
+        crowded = np.flatnonzero(more | (key == key[0]) | (key == key[-1]))
         edge = np.unique(np.searchsorted(key, key[[0, -1]]))
         yield pa.RecordBatch.from_pydict({
             "kind": np.repeat(np.array(["pair", "edge", "crowd"]), [len(a), len(edge), len(crowded)]),

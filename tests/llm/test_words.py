@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskframe.llm import decontamination, jaccard_join, line_dedup, substring_dedup
+from riskframe.llm import decontamination, jaccard_join, line_dedup, links, substring_dedup
 from riskframe.llm.links import connected_groups
 
 
@@ -146,7 +146,8 @@ def test_lines_of_large_buckets_find_all_their_repeats(spark, monkeypatch):
             if line_dedup.edit_similar(lines[i], lines[j], 0.8):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
     docs = spark.createDataFrame([(i, " ".join(f"w{w}" for w in line)) for i, line in enumerate(lines)], "doc_id long, text string")
-    for block in (1000, 9):
+    for block, scanned in ((1000, 1000), (9, 20)):
         monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+        monkeypatch.setattr(links, "SCANNED", scanned)
         got = {r.doc_id: r.repeated for r in line_dedup.find_repeated_lines(docs).collect()}
         assert got == {i: [0] if g != i else [] for i, g in enumerate(group)}
