@@ -15,7 +15,7 @@ NEIGHBOURS = 4
 SCANNED = 1000
 
 
-def _near(key: np.ndarray, order: np.ndarray, most_bits: int, scanned: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _near(key: np.ndarray, order: np.ndarray, most: np.ndarray, scanned: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of row numbers, each row with the nearest earlier ones of its bucket and the first, and which rows are in further pairs."""
     n = len(key)
     left, right, left_over = [], [], np.arange(n)
@@ -26,7 +26,7 @@ def _near(key: np.ndarray, order: np.ndarray, most_bits: int, scanned: int) -> t
             full = hits[left_over] >= NEIGHBOURS
             more |= np.isin(key, key[left_over[full]]) if full.any() else False
             left_over = left_over[~full]
-        near = left_over[np.bitwise_count(order[left_over] ^ order[left_over - d]) <= most_bits]
+        near = left_over[np.bitwise_count(order[left_over] ^ order[left_over - d]) <= np.maximum(most[left_over], most[left_over - d])]
         full = hits[near] >= NEIGHBOURS
         more[near[full]] = more[near[full] - d] = True
         near = near[~full]
@@ -37,18 +37,19 @@ def _near(key: np.ndarray, order: np.ndarray, most_bits: int, scanned: int) -> t
     new = np.r_[True, key[1:] != key[:-1]]
     first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     far = np.flatnonzero(np.arange(n) - first > NEIGHBOURS)
-    far = far[np.bitwise_count(order[far] ^ order[first[far]]) <= most_bits]
+    far = far[np.bitwise_count(order[far] ^ order[first[far]]) <= np.maximum(most[far], most[first[far]])]
     return np.concatenate([*left, far]), np.concatenate([*right, first[far]]), more
 
 
-def bucket_links(rows: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]:
+def bucket_links(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of nodes that stand near each other in a bucket, and the rows that may be in further pairs.
 
-    ``rows`` has ``key`` (the bucket), ``order`` (64 bits) and ``node``, all long.
+    ``rows`` has ``key`` (the bucket), ``order`` (64 bits) and ``node``, all long,
+    and ``most``, the bits in which the ``order`` of a near row may differ; of two
+    rows the larger number counts.
     Rows are sorted by key and order, so a bucket of any size may spread over
     several tasks.  Each row is paired with the nearest earlier rows of its
-    bucket, and with the first one, whose ``order`` differs in at most
-    ``most_bits`` bits.  The number of pairs, distinct ``a`` < ``b``, grows with
+    bucket, and with the first one, if they are near.  The number of pairs, distinct ``a`` < ``b``, grows with
     the rows, not with the square of a bucket.
 
     The second result has the rows that are in pairs beyond those, and all rows
@@ -61,8 +62,8 @@ def bucket_links(rows: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        key, order, node = (table[c].to_numpy() for c in ("key", "order", "node"))
-        a, b, more = _near(key, order, most_bits, SCANNED)
+        key, order, node, most = (table[c].to_numpy() for c in ("key", "order", "node", "most"))
+        a, b, more = _near(key, order.view(np.uint64), most, SCANNED)
         a, b = node[a], node[b]
         crowded = np.flatnonzero(more | (key == key[0]) | (key == key[-1]))
         edge = np.unique(np.searchsorted(key, key[[0, -1]]))

@@ -151,3 +151,29 @@ def test_lines_of_large_buckets_find_all_their_repeats(spark, monkeypatch):
         monkeypatch.setattr(links, "SCANNED", scanned)
         got = {r.doc_id: r.repeated for r in line_dedup.find_repeated_lines(docs).collect()}
         assert got == {i: [0] if g != i else [] for i, g in enumerate(group)}
+
+
+def test_lines_with_replaced_words_are_all_found(spark):
+    """Made-up lines of 4 to 40 words, each with variants that have up to a fifth of the words replaced, left out or added."""
+    random = np.random.default_rng(5)
+    lines = []
+    for length in (4, 5, 8, 10, 13, 20, 30, 40):
+        for _ in range(12):
+            line = [f"w{w}" for w in random.zipf(1.3, length) % 3000]
+            lines.append(line)
+            for change in ("replace", "leave out", "add"):
+                other = line.copy()
+                for at in sorted(random.choice(length, length // 5, replace=False), reverse=True):
+                    other[at:at + (change != "add")] = [] if change == "leave out" else [f"new{random.integers(0, 10 ** 6)}"]
+                lines.append(other)
+    lines = [lines[i] for i in random.permutation(len(lines))]
+    ids = {w: i for i, w in enumerate({w for line in lines for w in line})}
+    coded = [np.array([ids[w] for w in line]) for line in lines]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if group[i] != group[j] and line_dedup.edit_similar(coded[i], coded[j], 0.8):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.repeated for r in line_dedup.find_repeated_lines(docs).collect()}
+    assert got == {i: [0] if g != i else [] for i, g in enumerate(group)}
