@@ -1,6 +1,7 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is cut into equal blocks of words.  Blocks go to sources one by one,
+The mix is cut into equal blocks, of one word each unless told otherwise, so that
+even the smallest source gets its share of a corpus of any size.  Blocks go to sources one by one,
 each to the source with the highest quotient of its target and 1, 3, 5, ... for
 the blocks it has already.  The same sequence fills training shard after
 training shard, so each shard gets whole numbers of blocks and the sums stay in
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 from riskframe.llm.places import running_start, slice_count
 from riskframe.session import ensure_checkpoint_dir
 
-#: Equal blocks that make up the mix.
-BLOCKS = 1 << 16
 #: Training shards that the blocks fill in turn.
 SHARDS = 16
 #: A source gives at most so many times its own words.
@@ -55,18 +54,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return sources.select("source", "source_size", F.coalesce(F.least(final * F.col("weight"), F.col("limit")), F.col("limit")).cast("double").alias("target"))
 
 
-def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS) -> DataFrame:
+def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = SHARDS) -> DataFrame:
     """Whole blocks per source and training shard: ``source``, ``shard``, ``blocks``.
 
+    ``blocks`` is their number in all; by default there is one for each word of the
+    targets.  The work grows with the sources, not with the blocks.
+
     For a number of blocks N and m sources, each source surely gets its rounded
     share of N - m/2 blocks; only the next few quotients of each compete for the
     rest.  The counts for 1/16, 2/16, ... of all blocks differ by each shard's quota.
     """
     everything = Window.partitionBy()
     share = F.col("target") / F.sum("target").over(everything)
-    known = targets.where("target > 0").select("source", "target", share.alias("share"), F.count("*").over(everything).alias("m"))
+    total_blocks = F.round(F.sum("target").over(everything)).cast("long") if blocks is None else F.lit(blocks)
+    known = targets.where("target > 0").select("source", "target", share.alias("share"), total_blocks.alias("total"), F.count("*").over(everything).alias("m"))
     steps = known.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    steps = steps.withColumn("until", F.floor((F.col("shard") + 1) * F.lit(blocks) / shards))
+    steps = steps.withColumn("until", F.floor((F.col("shard") + 1) * F.col("total") / shards))
     sure = F.greatest(F.lit(0), F.ceil(F.col("share") * (F.col("until") - F.col("m") / 2) - 0.5)).cast("long")
     steps = steps.withColumn("sure", sure).withColumn("most", F.floor(F.col("share") * (F.col("until") + F.col("m") / 2) + 0.5) + 1)
     steps = steps.withColumn("open", F.col("until") - F.sum("sure").over(Window.partitionBy("shard")))
@@ -99,9 +102,8 @@ def _take(sized: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> D
     """As ``mix_sources``, for rows that have their ``size`` already."""
     targets = source_targets(sized.select("source", "size"), weights, most)
     given = block_quotas(targets).groupBy("source").agg(F.sum("blocks").alias("blocks"))
-    words = F.round(F.col("blocks") * (F.sum("target").over(Window.partitionBy()) / BLOCKS)).cast("long")
     quotas = targets.join(given.withColumnRenamed("source", "__s"), F.col("source").eqNullSafe(F.col("__s")), "left")
-    quotas = quotas.select(F.col("source").alias("__s"), "source_size", "target", F.least(F.coalesce(words, F.lit(0)), F.col("source_size") * most).alias("__words"))
+    quotas = quotas.select(F.col("source").alias("__s"), "source_size", "target", F.least(F.coalesce("blocks", F.lit(0)), F.col("source_size") * most).alias("__words"))
     order = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size")]
     placed = running_start(sized, "source", order, F.col("size"), slice_count(sized), "__start")
     joined = placed.join(quotas, F.col("source").eqNullSafe(F.col("__s")), "left")

@@ -46,13 +46,20 @@ def test_targets_stop_at_three_times_a_source(spark):
 def test_the_mix_reaches_its_targets_and_is_stable(docs):
     rows = mixing.mix_sources(docs).collect()
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect()))
-    total = sum(r.size for r in rows)
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 2 * (total / mixing.BLOCKS + 1)
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
         assert all(0 <= r.taken <= 3 * r.size and r.size == len((r.text or "").split()) for r in own)
 
 
+def test_small_sources_keep_their_share_of_a_large_corpus(spark):
+    docs = spark.createDataFrame([(1, "w " * 1_000_000, "large"), (2, "two words", "small"), (3, "one", None)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.taken for r in mixing.mix_sources(docs).collect()} == {1: 999_994, 2: 6, 3: 3}
+    assert sorted(r.doc_id for r in mixing.mixed_documents(docs).select("doc_id").collect()) == [1, 2, 2, 2, 3, 3, 3]
+    targets = spark.createDataFrame([("large", 5e12), ("small", 6.0), (None, 3.0)], "source string, target double")
+    assert dict(mixing.block_quotas(targets).groupBy("source").agg(F.sum("blocks")).collect()) == {"large": 5 * 10 ** 12, "small": 6, None: 3}
+
+
 def test_fingerprints_estimate_common_word_groups(docs, texts):
     rows = fingerprints.add_fingerprint(docs).select("doc_id", "fingerprint")
     got = dict(rows.collect())
