@@ -117,11 +117,13 @@ def _stretches(window: int):
             words = _split(batch)
             anchor, body, again, start, n, row = find_stretches(words, window)
             # A stretch longer than a short number recurs inside and is compared window by window anyway: cut it.
+            # Each part has a hash of its own, so that it is a copy of the same part elsewhere, not of the one before it.
             parts = -(-n // 30000)
             which = tokens.flat_ranges(np.zeros(len(n), np.int64), parts)
             source = np.repeat(np.arange(len(n)), parts)
+            part = body[source] + which.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             yield pa.RecordBatch.from_pydict({
-                "anchor": anchor[source].view(np.int64), "body": body[source].view(np.int64),
+                "anchor": anchor[source].view(np.int64), "body": part.view(np.int64),
                 "doc": batch.column("doc").take(pa.array(row[source])),
                 "start": (start - words.first[row])[source].astype(np.int32) + (which * 30000).astype(np.int32),
                 "n": (np.minimum(n[source] - which * 30000, 30000) * np.where(again[source], -1, 1)).astype(np.int16),  # negative: its windows may repeat each other

@@ -24,6 +24,28 @@ def test_repeats_match_brute_force(docs, texts):
         assert got[i].kept == " ".join(w for w, g in zip(words, gone) if not g)
 
 
+def test_new_words_after_a_long_recurring_phrase_stay(spark):
+    """Made-up texts of one phrase over and over, each followed by words that occur nowhere else; the last text is a copy."""
+    texts = [" ".join([f"a{i} b{i} c{i}"] * 10100 + [f"new{i}x{j}" for j in range(25)]) for i in range(8)]
+    texts.append(texts[0])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
+    for i in range(8):
+        assert got[i].kept.split() == _kept_of(texts[i])
+    assert got[8].kept == ""
+
+
+def _kept_of(text):
+    words, seen = text.split(), set()
+    gone = [False] * len(words)
+    for at in range(len(words) - 19):
+        window = tuple(words[at:at + 20])
+        if window in seen:
+            gone[at:at + 20] = [True] * 20
+        seen.add(window)
+    return [w for w, g in zip(words, gone) if not g]
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
