@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Optional sign, digits, optionally a dot and more digits; group 1 is the whole part.
 INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 # Optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 # Whole-value shapes of the accepted date formats (4-digit year, 2-digit month and day).
 _DATE_SHAPES = {

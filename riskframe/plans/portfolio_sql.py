@@ -17,7 +17,7 @@ def _int(c: str) -> str:
 
 def _amount(c: str) -> str:
     t = f"replace(trim({c}, ' '), ',', '')"
-    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?') "
             f"THEN TRY_CAST({t} AS DOUBLE) END")
 
 

@@ -1,17 +1,14 @@
 """Landed tab-separated files, read from a binary file listing (path, modificationTime, length, content).
 
-Each file is parsed where it lies, by the task holding its row, with the
-standard-library ``csv`` reader inside ``mapInArrow``; rows leave in bounded
-Arrow batches.  A file whose header differs from the expected columns is
-rejected whole and reported, never loaded.
+Each file is parsed where it lies, by the task holding its row; lines leave in
+bounded Arrow batches.  A file whose header differs from the expected columns is
+rejected whole and reported, never loaded.  Every line carries its place and
+what is wrong with it, so one pass serves the rows and the problem report.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,29 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.session import ship_package
+from riskframe.sources import quoting
 
 BATCH_ROWS = 8192
+#: Problems of landed files and lines.
+HEADER, SHORT, LONG, OPEN = "header_mismatch", "missing_fields", "extra_fields", "unclosed_quote"
 
 
 def _text(content: bytes) -> str:
-    text = content.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("\ufeff") else text
+    return content.decode("utf-8", errors="replace").removeprefix("\ufeff")
 
 
 def _header(text: str) -> list[str]:
-    end = text.find("\n")
-    line = text if end < 0 else text[:end]
-    return line.rstrip("\r").split("\t")
-
-
-def _records(text: str) -> Iterator[list[str]]:
-    """Data records after the header: quoted fields may hold tabs, line breaks and doubled quotes."""
-    end = text.find("\n")
-    if end < 0:
-        return iter(())
-    csv.field_size_limit(sys.maxsize)  # a quoted field may be of any length
-    body = io.StringIO(text[end + 1:], newline="")
-    return csv.reader(body, delimiter="\t", quotechar='"', doublequote=True, strict=False)
+    return text.split("\n", 1)[0].removesuffix("\r").split("\t")
 
 
 def header_status(files: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -84,48 +71,81 @@ _STATUS_ARROW = pa.schema([("path", pa.string()), ("accepted", pa.bool_()), ("re
                            ("header", pa.list_(pa.string()))])
 
 
-def landed_rows(files: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """(path, <expected columns as strings>) for every data line of files with the expected header.
+def line_schema(expected: Sequence[str]) -> T.StructType:
+    """(path, line, problem, <expected columns as strings>)."""
+    return T.StructType([T.StructField("path", T.StringType()), T.StructField("line", T.LongType()), T.StructField("problem", T.StringType()),
+                         *[T.StructField(c, T.StringType()) for c in expected]])
+
+
+class LineBatches:
+    """Collects parsed data lines and hands them out in bounded Arrow batches."""
+
+    def __init__(self, expected: Sequence[str]):
+        self.expected = list(expected)
+        self.schema = pa.schema([("path", pa.string()), ("line", pa.int64()), ("problem", pa.string()), *[(c, pa.string()) for c in expected]])
+        self.rows: list[list] = []
+
+    def add(self, path: str, line: int, values: list[str], problem: str | None = None) -> None:
+        width, found = len(self.expected), len(values)
+        if problem is None and found != width:
+            problem = SHORT if found < width else LONG
+        self.rows.append([path, line, problem, *(v or None for v in values[:width]), *[None] * (width - found)])
+
+    def full(self) -> bool:
+        return len(self.rows) >= BATCH_ROWS
+
+    def take(self) -> pa.RecordBatch:
+        arrays = [pa.array(column, f.type) for column, f in zip(zip(*self.rows), self.schema)] if self.rows else [pa.array([], f.type) for f in self.schema]
+        self.rows = []
+        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
+
+
+def parse_lines(files: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Every data line of the files with the expected header, as ``line_schema`` has it.
 
     Fewer fields than expected pad with NULL, extra fields are dropped, an empty
-    field is NULL; values keep case and spaces.
+    field is NULL; values keep case and spaces.  ``line`` is the number of the
+    line in which the data line begins, with the header as line 1, and
+    ``problem`` tells lines with too few or too many fields and a last line whose
+    quoted field never ends; such a field holds the rest of the file.
     """
-    expected = list(expected)
-    width = len(expected)
-    names = ["path"] + expected
-    arrow_schema = pa.schema([(n, pa.string()) for n in names])
+    return _parse(files, expected, False)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols = {n: [] for n in names}
 
-        def flush():
-            batch = pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
-            for n in names:
-                cols[n] = []
-            return batch
+def parse_files(files: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """As ``parse_lines``, with one more row, without values, for each rejected file."""
+    return _parse(files, expected, True)
 
+
+def _parse(files: DataFrame, expected: Sequence[str], with_rejected: bool) -> DataFrame:
+    expected = list(expected)
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(_parser(expected, with_rejected), line_schema(expected))
+
+
+def _parser(expected: list[str], with_rejected: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = LineBatches(expected)
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                if content is None:
+                text = _text(content or b"")
+                if content is None or _header(text) != expected:
+                    if with_rejected:
+                        out.add(path, 1, [], HEADER)
                     continue
-                text = _text(content)
-                if _header(text) != expected:
-                    continue
-                for record in _records(text):
-                    if not record:
-                        continue
-                    fields = (record + [None] * width)[:width]
-                    cols["path"].append(path)
-                    for n, v in zip(expected, fields):
-                        cols[n].append(v if v else None)
-                    if len(cols["path"]) >= BATCH_ROWS:
-                        yield flush()
-        if cols["path"]:
-            yield flush()
-
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(parse, schema)
+                lines = text.removesuffix("\n").split("\n")[1:]
+                for number, record, still_open in quoting.data_lines(lines):
+                    out.add(path, number + 2, quoting.fields(record), OPEN if still_open else None)
+                    if out.full():
+                        yield out.take()
+        yield out.take()
+
+    return parse
+
+
+def landed_rows(files: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """(path, <expected columns as strings>) for every data line of files with the expected header."""
+    return parse_lines(files, expected).select("path", *expected)
 
 
 def file_counts(status: DataFrame) -> DataFrame:

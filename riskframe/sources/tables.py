@@ -52,19 +52,6 @@ def read_snapshot(spark: SparkSession, data_dir: str, spec: PortfolioSpec = CRED
     return read_table(spark, data_dir, "portfolio_snapshot").select(*spec.raw_columns)
 
 
-def read_delimited(spark: SparkSession, path: str, spec: PortfolioSpec = CREDIT, sep: str = "\t",
-                   multiline: bool = False) -> DataFrame:
-    """Delimited text files with a header into the fixed all-string raw schema.
-
-    The header is checked against the schema (``enforceSchema`` off); quotes are
-    doubled inside quoted fields.  ``multiline`` allows quoted line breaks at the
-    cost of reading each file in one task.
-    """
-    return (spark.read.schema(raw_schema(spec)).option("header", True).option("enforceSchema", False)
-            .option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("multiLine", multiline).option("encoding", "UTF-8").csv(path))
-
-
 def read_trusted(spark: SparkSession, path: str, spec: PortfolioSpec = CREDIT) -> DataFrame:
     """The trusted Parquet table with its partition columns recovered, in trusted order."""
     return spark.read.schema(trusted_schema(spec)).parquet(path).select(*spec.trusted_columns)

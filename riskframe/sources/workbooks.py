@@ -85,7 +85,6 @@ class Workbook:
         target = rels.get(rid, "")
         self.part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         self.shared = []
-        self.bad_cells: list[tuple[str | None, str]] = []
         if "xl/sharedStrings.xml" in self.zip.namelist():
             for _, elem in ET.iterparse(io.BytesIO(self.zip.read("xl/sharedStrings.xml"))):
                 if _local(elem.tag) == "si":
@@ -107,10 +106,15 @@ class Workbook:
             try:
                 return self.shared[int(raw)]
             except (ValueError, IndexError):
-                self.bad_cells.append((cell.get("r"), f"no shared string {raw}"))
                 return ""
         return raw
 
+    def unpack(self) -> None:
+        """Reads the sheet's part to the end, which fails where it is missing or its bytes are damaged."""
+        with self.zip.open(self.part) as part:
+            while part.read(1 << 20):
+                pass
+
     def dimension(self) -> str | None:
         for _, elem in ET.iterparse(self.zip.open(self.part), events=("start",)):
             name = _local(elem.tag)
@@ -198,75 +202,74 @@ def inspect_workbooks(files: DataFrame, expected: Sequence[str], sheet: str = DE
     return files.select("path", "content").mapInArrow(run, INSPECTION_SCHEMA)
 
 
-def workbook_rows(files: DataFrame, columns: Sequence[str] = CREDIT.raw_columns, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """(path, row_number, <columns>) for every sheet row after the header, values as stored text.
+#: Kinds of rows that a decoded workbook gives.
+ROW, END, UNREADABLE, BROKEN = "row", "end", "unreadable_workbook", "broken_sheet"
+
+
+def read_workbooks(files: DataFrame, columns: Sequence[str] = CREDIT.raw_columns, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """(path, row_number, kind, <columns>): the sheet rows of all workbooks and what is wrong with them, in one pass.
+
+    ``row``: a sheet row after the header, values as stored text.  A cell goes to
+    the position of its column letters; cells past the sheet's column count are
+    dropped; positions without a cell are "".
 
-    A cell goes to the position of its column letters; cells past the sheet's
-    column count are dropped; positions without a cell are "".  Unreadable
-    files yield no rows.
+    ``end``: one for each sheet that could be opened; ``row_number`` counts its rows.
+    ``broken_sheet``: the sheet's XML breaks off; ``row_number`` is that of the last
+    row complete before, the header included, or NULL.  The rows until then stand.
+    ``unreadable_workbook``: no sheet can be found and unpacked; there are no rows.
     """
     columns = list(columns)
     width = len(columns)
-    names = ["path", "row_number"] + columns
-    arrow_schema = pa.schema([("path", pa.string()), ("row_number", pa.int64())] +
-                             [(c, pa.string()) for c in columns])
+    arrow_schema = pa.schema([("path", pa.string()), ("row_number", pa.int64()), ("kind", pa.string()), *[(c, pa.string()) for c in columns]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = {n: [] for n in names}
+        rows: list[tuple] = []
 
         def flush():
-            batch = pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-            for n in names:
-                out[n] = []
-            return batch
+            arrays = [pa.array(v, f.type) for v, f in zip(zip(*rows), arrow_schema)] if rows else [pa.array([], f.type) for f in arrow_schema]
+            rows.clear()
+            return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                none, last, n = (None,) * width, None, 0
+                try:
+                    book = Workbook(content or b"", sheet)
+                    book.unpack()
+                except _DAMAGE:
+                    rows.append((path, None, UNREADABLE, *none))
+                    continue
                 try:
-                    book = Workbook(content, sheet)
                     _, end_col = _range_end(book.dimension())
-                    limit = None if end_col is None else min(end_col, width)
+                    use = None if end_col is None else min(end_col, width)
                     for number, cells in book.rows():
+                        last = number
                         if number == 1:
-                            if limit is None:
-                                limit = min(len(cells), width)
+                            use = min(len(cells), width) if use is None else use
                             continue
-                        use = width if limit is None else limit
-                        out["path"].append(path)
-                        out["row_number"].append(number)
-                        for i, c in enumerate(columns, start=1):
-                            out[c].append(cells.get(i, "") if i <= use else "")
-                        if len(out["path"]) >= BATCH_ROWS:
+                        rows.append((path, number, ROW, *(cells.get(i, "") if i <= (width if use is None else use) else "" for i in range(1, width + 1))))
+                        n += 1
+                        if len(rows) >= BATCH_ROWS:
                             yield flush()
                 except _DAMAGE:
-                    continue
-        if out["path"]:
-            yield flush()
+                    rows.append((path, last, BROKEN, *none))
+                rows.append((path, n, END, *none))
+        yield flush()
 
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("row_number", T.LongType())] +
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("row_number", T.LongType()), T.StructField("kind", T.StringType())] +
                           [T.StructField(c, T.StringType()) for c in columns])
     ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(run, schema)
 
 
-def workbook_problems(files: DataFrame, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """(path, cell, reason): cells whose text is missing, whose rows are kept, and files that can't be read to the end (no cell)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                book = None
-                try:
-                    book = Workbook(content or b"", sheet)
-                    for _ in book.rows():
-                        pass
-                except _DAMAGE as e:
-                    out.append({"path": path, "cell": None, "reason": f"{type(e).__name__}: {e}"})
-                out += [{"path": path, "cell": cell, "reason": reason} for cell, reason in (book.bad_cells if book else ())]
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([(n, pa.string()) for n in ("path", "cell", "reason")]))
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    """(path, row_number, <columns>) of what ``read_workbooks`` gives."""
+    return decoded.where(F.col("kind") == ROW).drop("kind")
 
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(run, "path string, cell string, reason string")
+
+def workbook_rows(files: DataFrame, columns: Sequence[str] = CREDIT.raw_columns, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """(path, row_number, <columns>) for every sheet row after the header."""
+    return sheet_rows(read_workbooks(files, columns, sheet))
 
 
 def file_key(path: str = "path") -> Column:
@@ -279,17 +282,20 @@ def normalize_dates(rows: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
     return rows.withColumns({c: normalize_sheet_date(c) for c in spec.date_columns})
 
 
-def write_tsv(rows: DataFrame, output: str, columns: Sequence[str] = CREDIT.raw_columns,
-              by: str = "workbook") -> None:
+def write_tsv(decoded: DataFrame, output: str, columns: Sequence[str] = CREDIT.raw_columns, by: str = "workbook") -> None:
     """One UTF-8 tab-separated file per workbook (folder ``<by>=<file name>-<digest of its path>``), with a header.
 
-    A workbook's rows are produced by the one task that read its file, so each
-    task writes whole workbooks and no shuffle is needed.  Only the folders of
-    the workbooks written are replaced.  Double quotes quote fields, doubled
-    inside; values are not trimmed.
+    Takes what ``read_workbooks`` gives, also when stored in between.  Rows go by
+    workbook, which a sheet's size bounds, and keep their order.  A workbook
+    without rows gets a file with the header alone.  Only the folders of the
+    workbooks written are replaced.  Double quotes quote fields, doubled inside;
+    values are not trimmed.
     """
-    named = rows.withColumn(by, file_key())
-    (named.select(by, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
+    named = decoded.withColumn(by, file_key())
+    rows = named.where(F.col("kind") == ROW).repartition(by).sortWithinPartitions(by, "row_number")
+    (rows.select(by, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
      .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").option("encoding", "UTF-8").csv(output))
+    empty = named.where((F.col("kind") == END) & (F.col("row_number") == 0)).select(by, F.lit("\t".join(columns)).alias("value"))
+    empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).text(output)

@@ -109,14 +109,13 @@ def start_workbook_landing(spark: SparkSession, workbooks: str, output: str, che
     Both are replaced per workbook, so a replayed micro-batch lands nothing twice.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = W.normalize_dates(W.workbook_rows(batch, spec.raw_columns), spec).withColumn(
-            "workbook", W.file_key()).persist()
+        decoded = W.normalize_dates(W.read_workbooks(batch, spec.raw_columns), spec).withColumn("workbook", W.file_key()).persist()
         try:
-            W.write_tsv(rows.drop("workbook"), os.path.join(output, "tsv"), spec.raw_columns)
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workbook")
+            W.write_tsv(decoded.drop("workbook"), os.path.join(output, "tsv"), spec.raw_columns)
+            (W.sheet_rows(decoded).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workbook")
              .parquet(os.path.join(output, "rows")))
         finally:
-            rows.unpersist()
+            decoded.unpersist()
 
     writer = file_stream(spark, workbooks, files_per_batch).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _start(writer, until_caught_up)

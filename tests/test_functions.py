@@ -20,9 +20,9 @@ def test_parse_int_lenient(spark):
 
 
 def test_parse_amount_commas_are_thousands(spark):
-    got = _one_col(spark, ["1,234.50", "12,5", "1e3", "$5", "", " -100 ", "NaN", "1.5d", None, "1,234,567.89"],
+    got = _one_col(spark, ["1,234.50", "12,5", "1e3", "$5", "", " -100 ", "NaN", "1.5d", None, "1,234,567.89", ".5", "5."],
                    parse_amount)
-    assert got == [1234.5, 125.0, 1000.0, None, None, -100.0, None, None, None, 1234567.89]
+    assert got == [1234.5, 125.0, 1000.0, None, None, -100.0, None, None, None, 1234567.89, None, 5.0]
 
 
 def test_parse_date_formats_in_order(spark):
