@@ -49,10 +49,19 @@ def ingest_landed(spark: SparkSession, files: DataFrame, expected: list[str], ou
 
 
 def ingest_delimited(spark: SparkSession, path: str | list[str], output: str, expected: tuple[str, ...] = CREDIT.raw_columns) -> DataFrame:
-    """As ``ingest_landed``, for delimited files in storage, however large; returns the raw columns."""
+    """As ``ingest_landed``, for delimited files in storage, however large; the problems stand for the quarantine."""
     store_lines(read_delimited(spark, path, expected), output)
     lines = spark.read.parquet(os.path.join(output, "lines"))
-    return accepted_lines(lines).select(*expected)
+    files = spark.read.format("binaryFile").load(path).agg(F.count(F.lit(1)).alias("files"))
+    rejected = lines.agg(F.count_if(F.col("problem") == L.HEADER).alias("rejected_files"))
+    write_report(files.join(F.broadcast(rejected)).select((F.col("files") - F.col("rejected_files")).alias("accepted_files"), "rejected_files"),
+                 os.path.join(output, "file_counts"))
+    return accepted_lines(lines)
+
+
+def stored_file_counts(spark: SparkSession, output: str) -> dict[str, int]:
+    """The accepted and rejected files of an ingestion that is complete."""
+    return spark.read.schema("accepted_files bigint, rejected_files bigint").option("header", True).csv(os.path.join(output, "file_counts")).first().asDict()
 
 
 def raw_tsv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

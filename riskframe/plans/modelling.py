@@ -20,7 +20,10 @@ from riskframe.operators import evaluation as E
 from riskframe.operators import features as FE
 from riskframe.operators import models as M
 from riskframe.operators.cleaning import filter_active
+from riskframe.operators.ordering import running_totals
+from riskframe.operators.portfolio import latest_per_key
 from riskframe.plans.portfolio import trusted_frame
+from riskframe.runs import MODELS, Runs
 from riskframe.sources.tables import fresh_workspace, read_snapshot, write_report, write_scores
 from riskframe.spec import CREDIT, PortfolioSpec, RunConfig
 
@@ -29,7 +32,11 @@ DEFAULT_RUN = RunConfig(run_id="20260430T000000Z")
 
 def _frame(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN,
            spec: PortfolioSpec = CREDIT) -> DataFrame:
-    frame = D.model_frame(trusted_frame(spark, data_dir, spec), spec, config.salt, keep_natural_key=True)
+    return sampled_frame(trusted_frame(spark, data_dir, spec), config, spec)
+
+
+def sampled_frame(trusted: DataFrame, config: RunConfig = DEFAULT_RUN, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    frame = D.model_frame(trusted, spec, config.salt, keep_natural_key=True)
     return D.stratified_sample(frame, config.sample_fraction, config.seed)
 
 
@@ -93,13 +100,13 @@ def label_distribution(spark: SparkSession, data_dir: str, run_id: str = DEFAULT
     return D.label_distribution(_frame(spark, data_dir), run_id)
 
 
-def _excluded(spark: SparkSession, data_dir: str, spec: PortfolioSpec = CREDIT) -> DataFrame:
-    active = filter_active(trusted_frame(spark, data_dir, spec), spec)
+def _excluded(trusted: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    active = filter_active(trusted, spec)
     return active.where(~is_labelled(spec.days_col, spec))
 
 
 def split_summary(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    return D.split_summary(_split(spark, data_dir, config), _excluded(spark, data_dir), config)
+    return D.split_summary(_split(spark, data_dir, config), _excluded(trusted_frame(spark, data_dir)), config)
 
 
 def label_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +164,12 @@ class FittedRun:
 
 def fit_models(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN,
                which: tuple[str, ...] = (M.LOGISTIC, M.FOREST), spec: PortfolioSpec = CREDIT) -> FittedRun:
-    """Builds and persists the split, fits shared preprocessing and the requested models."""
-    split = _split(spark, data_dir, config, spec).persist()
+    return fit_split(_split(spark, data_dir, config, spec), config, which, spec)
+
+
+def fit_split(split: DataFrame, config: RunConfig, which: tuple[str, ...] = (M.LOGISTIC, M.FOREST), spec: PortfolioSpec = CREDIT) -> FittedRun:
+    """Persists a model frame with its split and fits shared preprocessing and the requested models on the training rows."""
+    split = split.persist()
     train = split.where(F.col(D.SPLIT_COL) == "train")
     test = split.where(F.col(D.SPLIT_COL) == "test")
     weighted = D.add_class_weights(train, spec.label_col)
@@ -304,18 +315,32 @@ def scoring_frame(trusted: DataFrame, spec: PortfolioSpec = CREDIT, salt: str =
     )
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                           config: RunConfig = DEFAULT_RUN, name: str = M.LOGISTIC) -> DataFrame:
-    """Scores every active obligation with a saved model (no refit) and writes the scores."""
-    if model_path is None:
-        run = fit_models(spark, data_dir, config, (name,))
-        run.split.unpersist()
-        model_path = M.save_model(run.models[name], fresh_workspace(spark, "models"), config.run_id, name)
-    model = M.load_model(model_path)
-    rows = scoring_frame(trusted_frame(spark, data_dir))
-    root = fresh_workspace(spark, "scores")
-    path = write_scores(M.score(model, rows, config.run_id, name, config.threshold), root, config.run_id, name)
-    return spark.read.parquet(path)
+def score_with_saved_model(spark: SparkSession, data_dir: str, runs: str, run_id: str | None = None, name: str = M.LOGISTIC) -> DataFrame:
+    """Scores every active obligation with a model saved under ``runs`` and writes the scores there.
+
+    Takes the run whose models were saved last, unless ``run_id`` names one.  Nothing is fitted.
+    """
+    store = Runs(spark, runs)
+    run_id, path = store.find_model(name, run_id)
+    scores = M.score(M.load_model(path), scoring_frame(trusted_frame(spark, data_dir)), run_id, name)
+    return spark.read.parquet(write_scores(scores, os.path.join(runs, "portfolio_scores"), run_id, name))
+
+
+def collection_priority_list(spark: SparkSession, data_dir: str, runs: str, run_id: str | None = None, name: str = M.FOREST,
+                             spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """Ranks every open obligation by the balance at risk: its probability of default times its balance.
+
+    An obligation counts once, as of its latest month.  The model is found as in
+    ``score_with_saved_model``; the list is written under its run and name.
+    """
+    store = Runs(spark, runs)
+    run_id, path = store.find_model(name, run_id)
+    obligations = scoring_frame(latest_per_key(trusted_frame(spark, data_dir, spec), spec), spec)
+    scores = M.score(M.load_model(path), obligations, run_id, name, spec=spec, keep=(spec.balance_col,))
+    at_risk = scores.withColumn("saldo_en_riesgo", F.col("risk_probability") * F.col(spec.balance_col))
+    ranked = running_totals(at_risk, [], [F.desc_nulls_last("saldo_en_riesgo"), F.asc("record_key")])
+    ranked = ranked.select("run_id", "model", "record_key", spec.balance_col, "risk_probability", "saldo_en_riesgo", F.col("position").alias("prioridad"))
+    return spark.read.parquet(write_scores(ranked, os.path.join(runs, "collection"), run_id, name))
 
 
 METRIC_COLUMNS = ["run_id", "model", "test_rows", "accuracy", "precision_positive", "recall_positive",
@@ -325,37 +350,50 @@ METRIC_COLUMNS = ["run_id", "model", "test_rows", "accuracy", "precision_positiv
 
 def train_compare_models(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN,
                          output: str | None = None, spec: PortfolioSpec = CREDIT) -> DataFrame:
-    """Fits both models on one split and writes models, scores and every run report.
+    """Fits and compares both models on the snapshot; see ``compare_models``."""
+    output = output or fresh_workspace(spark, "runs")
+    compare_models(trusted_frame(spark, data_dir, spec), Runs(spark, output), config, spec)
+    return stored_metrics(Runs(spark, output), config.run_id)
+
 
-    Layout under ``output``: models/<run>/<model>, scores/<run>/<model>,
-    results/<run>/{label_distribution, split_summary, confusion_matrix, metrics,
-    feature_diagnostics}.  Returns the metrics, one row per model.
+def stored_metrics(runs: Runs, run_id: str) -> DataFrame:
+    """The test metrics of a run, one row per model."""
+    return runs.spark.read.parquet(runs.folder("results", run_id, "metrics_table")).orderBy("model")
+
+
+def compare_models(trusted: DataFrame, runs: Runs, config: RunConfig = DEFAULT_RUN, spec: PortfolioSpec = CREDIT) -> dict[str, int]:
+    """Fits both models on one split of the trusted rows and writes models, scores and every run report.
+
+    Layout: models/<run>/<model>, scores/<run>/<model> (with the balance, which
+    the reports need), results/<run>/{label_distribution, split_summary,
+    confusion_matrix, metrics, feature_diagnostics}.  Then the run is recorded, so
+    its models can be found.  Returns the rows of the frame, of both sides of the
+    split, and of the scores stored for each model.
     """
-    output = output or fresh_workspace(spark, "runs")
-    results = os.path.join(output, "results", config.run_id)
-    run = fit_models(spark, data_dir, config, spec=spec)
+    spark, run_id = trusted.sparkSession, config.run_id
+    report = lambda name: runs.folder("results", run_id, name)
+    run = fit_split(D.with_split(sampled_frame(trusted, config, spec), config.test_size, config.seed), config, spec=spec)
     try:
         frame = run.split
-        write_report(D.label_distribution(frame, config.run_id, spec.label_col),
-                     os.path.join(results, "label_distribution"))
-        write_report(D.split_summary(frame, _excluded(spark, data_dir, spec), config, spec),
-                     os.path.join(results, "split_summary"))
+        write_report(D.label_distribution(frame, run_id, spec.label_col), report("label_distribution"))
+        write_report(D.split_summary(frame, _excluded(trusted, spec), config, spec), report("split_summary"))
+        sides = {r[D.SPLIT_COL]: r["count"] for r in frame.groupBy(D.SPLIT_COL).count().collect()}
+        paths = []
         for name, model in run.models.items():
-            M.save_model(model, os.path.join(output, "models"), config.run_id, name)
-            write_scores(M.score(model, run.test, config.run_id, name, config.threshold, spec,
-                                 keep=(spec.balance_col,)),
-                         os.path.join(output, "scores_with_balance"), config.run_id, name)
-        scored = spark.read.parquet(*[os.path.join(output, "scores_with_balance", config.run_id, n)
-                                      for n in run.models])
-        for name in run.models:
-            write_scores(scored.where(F.col("model") == name).drop(spec.balance_col),
-                         os.path.join(output, "scores"), config.run_id, name)
-        write_report(E.confusion_counts(scored, label_name=spec.label_col), os.path.join(results, "confusion_matrix"))
+            M.save_model(model, os.path.join(runs.root, MODELS), run_id, name)
+            scores = M.score(model, run.test, run_id, name, config.threshold, spec, keep=(spec.balance_col,))
+            paths.append(write_scores(scores, os.path.join(runs.root, "scores"), run_id, name))
+        scored = spark.read.parquet(*paths)
+        write_report(E.confusion_counts(scored, label_name=spec.label_col), report("confusion_matrix"))
         metrics = E.classification_metrics(scored).join(E.auc_exact(scored), ["run_id", "model"]).join(
             E.error_exposure(scored, spec.balance_col), ["run_id", "model"]).select(*METRIC_COLUMNS)
-        metrics.write.mode("overwrite").parquet(os.path.join(results, "metrics_table"))
-        write_report(spark.read.parquet(os.path.join(results, "metrics_table")), os.path.join(results, "metrics"))
-        write_report(rank_features(_diagnostics(spark, run)), os.path.join(results, "feature_diagnostics"))
+        metrics.write.mode("overwrite").parquet(report("metrics_table"))
+        write_report(spark.read.parquet(report("metrics_table")), report("metrics"))
+        write_report(rank_features(_diagnostics(spark, run)), report("feature_diagnostics"))
     finally:
         run.split.unpersist()
-    return spark.read.parquet(os.path.join(results, "metrics_table")).orderBy("model")
+    stored = {r.model: r["count"] for r in scored.groupBy("model").count().collect()}
+    counts = {"frame_rows": sum(sides.values()), "train_rows": sides.get("train", 0), "test_rows": sides.get("test", 0),
+              **{f"scores_{name}": stored.get(name, 0) for name in run.models}}
+    runs.record(run_id, MODELS, [], runs.folder(MODELS, run_id), counts)
+    return counts

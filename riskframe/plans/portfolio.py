@@ -190,31 +190,38 @@ def quarantine_unparseable_values(spark: SparkSession, data_dir: str, output: st
 
 def validate_trusted_job(spark: SparkSession, data_dir: str, output: str | None = None,
                          spec: PortfolioSpec = CREDIT) -> DataFrame:
-    """Writes all validation reports of the trusted table; returns the quality-checks row.
-
-    The trusted rows are cleaned once and cached, as every report reads them.
-    """
+    """Cleans the snapshot into a stored trusted table, validates that and returns the quality-checks row."""
     output = output or fresh_workspace(spark, "validation")
-    trusted = trusted_frame(spark, data_dir, spec).persist()
-    try:
-        active = filter_active(trusted, spec)
-        write_report(P.status_summary(trusted, spec), os.path.join(output, "active_status"))
-        for col in list(spec.status_columns) + [spec.days_col]:
-            counts = R.value_counts(active, [col], numeric=[spec.days_col])
-            write_report(counts, os.path.join(output, f"active_distribution_{col}"))
-        write_report(P.state_breakdown(active, spec), os.path.join(output, "active_estado_subestado"))
-        write_report(P.rating_stats(active, spec, exact=False), os.path.join(output, "active_calificacion_mora"))
-        write_report(P.aging_report(active, spec), os.path.join(output, "active_mora_buckets"))
-        write_report(P.quality_checks(trusted, spec), os.path.join(output, "quality_checks"))
-    finally:
-        trusted.unpersist()
-    return spark.read.schema(
+    write_trusted(trusted_frame(spark, data_dir, spec), os.path.join(output, "trusted"), spec)
+    return validate_trusted(read_trusted(spark, os.path.join(output, "trusted"), spec), output, spec)
+
+
+def validate_trusted(trusted: DataFrame, output: str, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """Writes all validation reports of a stored trusted table; returns the quality-checks row."""
+    active = filter_active(trusted, spec)
+    write_report(P.status_summary(trusted, spec), os.path.join(output, "active_status"))
+    write_distributions(P.active_distributions(active, spec), [*spec.status_columns, spec.days_col], os.path.join(output, "active_distribution"))
+    write_report(P.state_breakdown(active, spec), os.path.join(output, "active_estado_subestado"))
+    write_report(P.rating_stats(active, spec, exact=False), os.path.join(output, "active_calificacion_mora"))
+    write_report(P.aging_report(active, spec), os.path.join(output, "active_mora_buckets"))
+    write_report(P.quality_checks(trusted, spec), os.path.join(output, "quality_checks"))
+    return trusted.sparkSession.read.schema(
         "total_rows bigint, valor_limite_negativo bigint, saldo_negativo bigint, mora_negativa bigint, "
         "cuota_negativa bigint, otorgamiento_posterior_vencimiento bigint, "
         "cancelacion_anterior_otorgamiento bigint, edad_fuera_rango_18_100 bigint, numero_dias_mora_999 bigint"
     ).option("header", True).csv(os.path.join(output, "quality_checks"))
 
 
+def write_distributions(counts: DataFrame, columns: list[str], prefix: str) -> None:
+    """Writes value counts of several columns, made in one pass, as one report each (``<prefix>_<column>``)."""
+    counts = counts.persist()
+    try:
+        for col in columns:
+            write_report(counts.where(F.col("column") == col), f"{prefix}_{col}")
+    finally:
+        counts.unpersist()
+
+
 # Profiling of the raw snapshot -------------------------------------------------------
 
 def null_blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,14 +255,16 @@ def obligation_month_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
 def raw_profile_job(spark: SparkSession, data_dir: str, output: str | None = None,
                     spec: PortfolioSpec = CREDIT) -> DataFrame:
     """Profiles the raw snapshot as read and writes every report; returns the summary."""
-    output = output or fresh_workspace(spark, "profile")
     raw = read_table(spark, data_dir, "portfolio_snapshot")
-    summary = R.table_summary(raw, expected_columns(spark, data_dir), spec.cutoff)
-    write_report(summary, os.path.join(output, "summary"))
+    return profile_raw(raw, expected_columns(spark, data_dir), output or fresh_workspace(spark, "profile"), spec)
+
+
+def profile_raw(raw: DataFrame, expected: list[str], output: str, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """Writes the profile reports of raw rows; returns the summary."""
+    write_report(R.table_summary(raw, expected, spec.cutoff), os.path.join(output, "summary"))
     write_report(R.null_profile(raw), os.path.join(output, "nulls"))
     write_report(R.duplicate_count(raw, spec.sensitive_columns), os.path.join(output, "duplicates"))
     write_report(R.cardinality_approx(raw, spec.profiled_categories), os.path.join(output, "cardinality"))
-    for col in spec.status_columns:
-        write_report(R.value_counts(raw, [col]), os.path.join(output, f"distribution_{col}"))
-    return spark.read.schema("metric string, value string").option("header", True).csv(
+    write_distributions(R.value_counts(raw, spec.status_columns), list(spec.status_columns), os.path.join(output, "distribution"))
+    return raw.sparkSession.read.schema("metric string, value string").option("header", True).csv(
         os.path.join(output, "summary"))

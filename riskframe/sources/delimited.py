@@ -29,7 +29,7 @@ def read_delimited(spark: SparkSession, path: str | list[str], expected: Sequenc
     """Every data line of the files, as ``landing.line_schema`` has it: place, problem and text values.
 
     Files whose first line isn't the expected header give one row, without
-    values, that says so.  A quoted field that never ends would hold the rest of
+    values, that says so; files without a single byte give none.  A quoted field that never ends would hold the rest of
     its file; its data line keeps only the fields before it and is marked.
 
     The text is read twice in any case, and once more where a data line crosses a
@@ -43,7 +43,7 @@ def read_delimited(spark: SparkSession, path: str | list[str], expected: Sequenc
     slices = begin_states(lines.mapInArrow(_slice_reports(sep), _SLICES), sep.join(expected)).checkpoint()
     on = ["path", "start"]
     parsed = lines.join(F.broadcast(slices), on).mapInArrow(_parse_slices(expected, sep), line_schema(expected))
-    if not slices.where("inside").limit(1).count() and not slices.where("unclosed").limit(1).count():
+    if not slices.where("inside or unclosed").limit(1).count():
         return parsed
     crossing = slices.where("accepted and (inside or ends_open)")
     pieces = lines.join(F.broadcast(crossing), on).mapInArrow(_border_pieces(sep), _PIECES)

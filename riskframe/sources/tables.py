@@ -76,6 +76,12 @@ def write_trusted_month(df: DataFrame, path: str, year: int, month: int, spec: P
     rows.write.mode("overwrite").parquet(os.path.join(path, f"{spec.year_col}={year}", f"{spec.month_col}={month}"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark can read."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     """The numbers of all complete versions under ``root``."""
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()

@@ -70,6 +70,7 @@ def _both(spark, texts):
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
             f.write(text)
     rows = sorted((os.path.basename(r.path), *r[1:]) for r in read_delimited(spark, folder, COLUMNS).fillna("").collect())
+    open(os.path.join(folder, "empty.tsv"), "w").close()
     files = spark.createDataFrame([(n, t.encode()) for n, t in texts.items()], "path string, content binary")
     return rows, sorted(tuple(r) for r in L.parse_files(files, COLUMNS).fillna("").collect())
 
