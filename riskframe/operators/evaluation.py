@@ -124,6 +124,29 @@ def error_exposure(scores: DataFrame, amount: str, group: Sequence[str] = GROUP,
     )
 
 
+def best_thresholds(scores: DataFrame, beta: float = 1.0, group: Sequence[str] = GROUP, label: str = LABEL, score: str = SCORE) -> DataFrame:
+    """Per group the decision threshold with the largest F-beta, ties going to the highest, and the counts and metrics there.
+
+    A threshold marks the rows with a higher score.  Candidates are 0 and every
+    score of the group.  ``f_beta_default`` is the F-beta at 0.5.  The points
+    come from running totals, so no group is held by one task.
+    """
+    rows = scores.select(*group, F.col(score).alias("threshold"), F.col(label).cast("long").alias("pos"), (1 - F.col(label).cast("long")).alias("neg"))
+    zero = rows.select(*group).distinct().withColumns({"threshold": F.lit(0.0), "pos": F.lit(0).cast("long"), "neg": F.lit(0).cast("long")})
+    per = rows.unionByName(zero).groupBy(*group, "threshold").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    points = running_totals(per, group, [F.desc("threshold")], ["pos", "neg"], totals=True)
+    tp, fp = F.col("cum_pos") - F.col("pos"), F.col("cum_neg") - F.col("neg")
+    cells = points.select(*group, "threshold", (F.col("total_neg") - fp).alias("tn"), fp.alias("fp"), (F.col("total_pos") - tp).alias("fn"), tp.alias("tp"))
+    weight = float(beta) ** 2
+    hits = (1 + weight) * F.col("tp")
+    cells = cells.withColumn("f_beta", _ratio(hits, hits + weight * F.col("fn") + F.col("fp")))
+    # at 0.5 the same rows are marked as at the highest candidate that isn't above it
+    default = F.max_by("f_beta", F.when(F.col("threshold") <= 0.5, F.col("threshold")))
+    best = cells.groupBy(*group).agg(F.max(F.struct("f_beta", "threshold", "tn", "fp", "fn", "tp")).alias("best"), default.alias("f_beta_default"))
+    return best.select(*group, "best.threshold", "best.tn", "best.fp", "best.fn", "best.tp", _ratio(F.col("best.tp"), F.col("best.tp") + F.col("best.fp")).alias("precision_positive"),
+                       _ratio(F.col("best.tp"), F.col("best.tp") + F.col("best.fn")).alias("recall_positive"), "best.f_beta", "f_beta_default")
+
+
 def segment_metrics(scores: DataFrame, segment: Sequence[str], amount: str, group: Sequence[str] = GROUP) -> DataFrame:
     """Metrics, exact AUCs and exposure per group and segment; NULL segments are segments of their own.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.risk import delinquency_bucket, in_arrears, pseudonym
+from riskframe.functions.risk import delinquency_bucket, in_arrears, is_labelled, pseudonym
 from riskframe.functions.parsing import parse_date, parse_int
 from riskframe.operators.cleaning import parse_failures
 from riskframe.operators.profiling import value_counts
@@ -190,6 +190,26 @@ def rating_migration(active: DataFrame, year: int, month: int, spec: PortfolioSp
     return pairs.withColumn("pct_origen", F.col("obligaciones") / same)
 
 
+def label_rules(active: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """Per candidate label rule: rows considered and marked, their balance, and rows where it differs from the one in use.
+
+    Rows with the special day code are left out, as in the model frame; a
+    comparison with NULL is false.
+    """
+    days, arrears = F.col(spec.days_col), F.coalesce(F.col(spec.arrears_col) > 0, F.lit(False))
+    due = lambda least: F.coalesce(days >= least, F.lit(False))
+    used = due(spec.risky_days) | arrears
+    rules = {"mora_contable": due(1) | arrears, "umbral_30": due(spec.risky_days), "experimental": used}
+    rows = active.where(is_labelled(spec.days_col, spec))
+    sums = rows.agg(F.count(F.lit(1)).alias("n"), *[part for name, rule in rules.items() for part in (
+        F.count_if(rule).alias(f"{name}_n"), F.coalesce(F.sum(F.when(rule, F.col(spec.balance_col))), F.lit(0.0)).alias(f"{name}_saldo"),
+        F.count_if(rule != used).alias(f"{name}_otros"))])
+    return sums.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("regla"), F.col("n").alias("registros"), F.col(f"{name}_n").alias("positivos"),
+        F.coalesce(F.try_divide(F.col(f"{name}_n"), F.col("n")), F.lit(0.0)).alias("pct_positivos"), F.col(f"{name}_saldo").alias("saldo_positivos"),
+        F.col(f"{name}_otros").alias("distintos")) for name in rules])))
+
+
 def merge_latest(current: DataFrame | None, load: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
     """Merges a load into a current-state table; an older month never replaces a newer one."""
     both = load if current is None else current.unionByName(load)

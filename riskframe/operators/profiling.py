@@ -111,3 +111,33 @@ def unknown_codes(df: DataFrame, known: dict = CREDIT.known_codes) -> DataFrame:
         unknown = unknown | ((F.col("column") == c) & ~F.coalesce(F.col("value").isin(list(codes)), F.lit(False)))
     counted = exploded.where(unknown).groupBy("pos", "column", "value").agg(F.count(F.lit(1)).alias("count"))
     return counted.orderBy("pos", F.desc("count"), F.asc_nulls_first("value")).select("column", "value", "count")
+
+
+#: A stored profile: one row per column, with sketches that can be merged.
+SKETCHES = "column string, registros bigint, faltantes bigint, values binary, quantiles binary"
+
+
+def column_sketches(rows: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """Rows, missing values (NULL or "") and sketches of the distinct values and, for numbers, the quantiles of each column.
+
+    Distinct counts are within about 3%, ranks of quantiles within 1%, however many profiles are merged.
+    """
+    columns = [c for c in spec.raw_columns if c not in (spec.year_col, spec.month_col)]
+    numbers = (spec.days_col, *spec.amount_columns)
+    value = lambda c: F.nullif(F.col(c).cast("string"), F.lit(""))
+    sums = [F.struct(F.lit(c).alias("column"), F.count(F.lit(1)).alias("registros"), F.count_if(value(c).isNull()).alias("faltantes"),
+                     F.hll_sketch_agg(value(c), 13).alias("values"),
+                     (F.kll_sketch_agg_double(F.col(c).cast("double"), 600) if c in numbers else F.lit(None).cast("binary")).alias("quantiles")) for c in columns]
+    return rows.agg(F.array(*sums).alias("columns")).select(F.inline("columns"))
+
+
+def sketch_report(profiles: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """The profiles of all months, and one of all rows that is merged from them (``es_total``)."""
+    total = profiles.groupBy("column").agg(F.sum("registros").alias("registros"), F.sum("faltantes").alias("faltantes"), F.hll_union_agg("values").alias("values"),
+                                           F.kll_merge_agg_double("quantiles").alias("quantiles"))
+    none = {c: F.lit(None).cast("int") for c in (spec.year_col, spec.month_col)}
+    both = profiles.withColumn("es_total", F.lit(False)).unionByName(total.withColumns({"es_total": F.lit(True), **none}))
+    has_values = F.col("column").isin(spec.days_col, *spec.amount_columns) & (F.col("faltantes") < F.col("registros"))
+    quantile = lambda p: F.when(has_values, F.kll_sketch_get_quantile_double("quantiles", F.lit(p)))
+    return both.select("es_total", spec.year_col, spec.month_col, "column", "registros", "faltantes", F.hll_sketch_estimate("values").alias("distintos"),
+                       quantile(0.5).alias("p50"), quantile(0.95).alias("p95"))

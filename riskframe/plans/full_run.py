@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from riskframe.operators.cleaning import build_trusted, filter_active
 from riskframe.plans import ingest, modelling, portfolio
 from riskframe.runs import MODELS, Runs
-from riskframe.sources.tables import fresh_workspace, read_snapshot, read_table, read_trusted, table_path, write_trusted
+from riskframe.sources.months import read_trusted
+from riskframe.sources.tables import fresh_workspace, read_snapshot, read_table, table_path, write_trusted
 from riskframe.spec import CREDIT, PortfolioSpec, RunConfig
 
 #: Settings of a run over landed files.

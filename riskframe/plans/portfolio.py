@@ -11,15 +11,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.functions.parsing import parse_amount, parse_date, parse_int
 from riskframe.functions.risk import delinquency_bucket
+from riskframe.operators import drift
 from riskframe.operators import portfolio as P
 from riskframe.operators import profiling as R
 from riskframe.operators.cleaning import build_trusted, filter_active
+from riskframe.sources.months import read_months, read_trusted, write_month
 from riskframe.sources.tables import (
-    fresh_workspace, read_snapshot, read_table, read_trusted, read_version, write_report, write_trusted,
-    write_trusted_month, write_version,
+    fresh_workspace, read_snapshot, read_table, read_version, write_report, write_trusted, write_version,
 )
 from riskframe.spec import CREDIT, PortfolioSpec
 
@@ -95,13 +97,14 @@ def load_month(spark: SparkSession, raw: DataFrame, output: str, year: int, mont
                spec: PortfolioSpec = CREDIT) -> DataFrame:
     """Cleans one (year, month) of ``raw`` and replaces only that partition of ``output``.
 
-    The month's own folder is overwritten, so a rerun, also after a stopped load,
-    leaves exactly one copy of the month, and a month without rows ends up empty.
+    A rerun, also after a stopped load, leaves exactly one copy of the month, and
+    a month without rows ends up empty.  Readers see the month as it was until the
+    load is complete.
     """
     month_rows = build_trusted(raw, spec).where(
         (F.col(spec.year_col) == year) & (F.col(spec.month_col) == month)
     )
-    write_trusted_month(month_rows, output, year, month, spec)
+    write_month(month_rows, output, {spec.year_col: year, spec.month_col: month})
     return read_trusted(spark, output, spec).where(
         (F.col(spec.year_col) == year) & (F.col(spec.month_col) == month)
     )
@@ -176,6 +179,21 @@ def rating_migration_matrix(spark: SparkSession, data_dir: str, year: int = 2026
     return P.rating_migration(active_frame(spark, data_dir), year, month)
 
 
+def balance_movement_bridge(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 4) -> DataFrame:
+    """How the active balance moved from the month before: new, grown, reduced, closed and missing obligations."""
+    return drift.balance_bridge(trusted_frame(spark, data_dir), year, month)
+
+
+def predictor_drift_check(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 4) -> DataFrame:
+    """How far each model predictor moved since the month before, to read before a saved model scores the new month."""
+    return drift.predictor_drift(active_frame(spark, data_dir), year, month)
+
+
+def label_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each candidate for the risk label would mark among the active obligations."""
+    return P.label_rules(active_frame(spark, data_dir))
+
+
 def impossible_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.impossible_dates(read_snapshot(spark, data_dir))
 
@@ -268,3 +286,26 @@ def profile_raw(raw: DataFrame, expected: list[str], output: str, spec: Portfoli
     write_distributions(R.value_counts(raw, spec.status_columns), list(spec.status_columns), os.path.join(output, "distribution"))
     return raw.sparkSession.read.schema("metric string, value string").option("header", True).csv(
         os.path.join(output, "summary"))
+
+
+def monthly_profile_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Profiles every month of the snapshot, each from its own rows, and reports them with their total."""
+    output = output or fresh_workspace(spark, "profile_history")
+    write_trusted(trusted_frame(spark, data_dir), os.path.join(output, "trusted"))
+    trusted = read_trusted(spark, os.path.join(output, "trusted"))
+    for year, month in trusted.select(CREDIT.year_col, CREDIT.month_col).distinct().collect():
+        profile_month(trusted, os.path.join(output, "profiles"), year, month)
+    return profile_history(spark, os.path.join(output, "profiles"))
+
+
+def profile_month(trusted: DataFrame, profiles: str, year: int | None, month: int | None, spec: PortfolioSpec = CREDIT) -> None:
+    """Profiles one month of a stored trusted table, reading its partition alone, and replaces the month's stored profile."""
+    same = lambda c, v: F.col(c).isNull() if v is None else F.col(c) == v
+    rows = trusted.where(same(spec.year_col, year) & same(spec.month_col, month))
+    write_month(R.column_sketches(rows, spec), profiles, {spec.year_col: year, spec.month_col: month})
+
+
+def profile_history(spark: SparkSession, profiles: str, spec: PortfolioSpec = CREDIT) -> DataFrame:
+    """The stored profiles of all months and, merged from them, that of all rows."""
+    schema = T.StructType([*T._parse_datatype_string(R.SKETCHES).fields, T.StructField(spec.year_col, T.IntegerType()), T.StructField(spec.month_col, T.IntegerType())])
+    return R.sketch_report(read_months(spark, profiles, schema), spec)

@@ -47,3 +47,8 @@ def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = E.segment_metrics(_scores(spark, data_dir).join(records, ["run_id", "record_key"], "left"), segment, "ValorSaldoTotal")
     return metrics.select("run_id", "model", *segment, "test_rows", "tn", "fp", "fn", "tp", "accuracy", "precision_positive", "recall_positive",
                           "f1_positive", "auc_roc", "auc_pr", "fn_saldo_expuesto", "fp_saldo_expuesto")
+
+
+def decision_threshold_choice(spark: SparkSession, data_dir: str, beta: float = 1.0) -> DataFrame:
+    """The threshold that best balances precision and recall for each run and model; a ``beta`` above 1 favours recall."""
+    return E.best_thresholds(_scores(spark, data_dir), beta)

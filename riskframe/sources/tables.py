@@ -52,28 +52,9 @@ def read_snapshot(spark: SparkSession, data_dir: str, spec: PortfolioSpec = CRED
     return read_table(spark, data_dir, "portfolio_snapshot").select(*spec.raw_columns)
 
 
-def read_trusted(spark: SparkSession, path: str, spec: PortfolioSpec = CREDIT) -> DataFrame:
-    """The trusted Parquet table with its partition columns recovered, in trusted order."""
-    return spark.read.schema(trusted_schema(spec)).parquet(path).select(*spec.trusted_columns)
-
-
-def write_trusted(df: DataFrame, path: str, spec: PortfolioSpec = CREDIT, months_only: bool = False) -> None:
-    """Writes the trusted table partitioned by year and month.
-
-    Default replaces the whole folder; ``months_only`` replaces just the
-    (year, month) partitions present in ``df`` (dynamic partition overwrite),
-    which makes a rerun of one month idempotent.
-    """
-    writer = df.write.mode("overwrite").partitionBy(spec.year_col, spec.month_col)
-    if months_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def write_trusted_month(df: DataFrame, path: str, year: int, month: int, spec: PortfolioSpec = CREDIT) -> None:
-    """Makes one month of the trusted table hold exactly the rows of ``df``, also when there are none."""
-    rows = df.drop(spec.year_col, spec.month_col)
-    rows.write.mode("overwrite").parquet(os.path.join(path, f"{spec.year_col}={year}", f"{spec.month_col}={month}"))
+def write_trusted(df: DataFrame, path: str, spec: PortfolioSpec = CREDIT) -> None:
+    """Replaces the whole trusted table, partitioned by year and month."""
+    df.write.mode("overwrite").partitionBy(spec.year_col, spec.month_col).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

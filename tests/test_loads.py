@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.portfolio import merge_latest
 from riskframe.plans.portfolio import load_month, rating_migration_matrix, trusted_frame, vintage_delinquency_curve
-from riskframe.sources.tables import read_snapshot, read_trusted, read_version, write_report, write_version
+from riskframe.sources.months import read_trusted
+from riskframe.sources.tables import read_snapshot, read_version, write_report, write_version
 
 
 def test_month_load_replaces_only_its_partition(spark, sf001):
