@@ -8,7 +8,9 @@ read it.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from riskframe.operators.ordering import running_totals
 from riskframe.operators.portfolio import latest_per_key
 from riskframe.plans.portfolio import trusted_frame
 from riskframe.runs import MODELS, Runs
-from riskframe.sources.tables import fresh_workspace, read_snapshot, write_report, write_scores
+from riskframe.sources.tables import fresh_workspace, read_snapshot, write_report, write_scores, write_trusted
 from riskframe.spec import CREDIT, PortfolioSpec, RunConfig
 
 DEFAULT_RUN = RunConfig(run_id="20260430T000000Z")
@@ -52,9 +54,11 @@ def _public(df: DataFrame) -> DataFrame:
 # Frame, label, key and split -------------------------------------------------------
 
 def missing_predictor_check(spark: SparkSession, data_dir: str, trusted: str | None = None) -> DataFrame:
-    """Predictors absent from the stored trusted table at ``trusted``, or from the one the snapshot gives."""
-    table = spark.read.parquet(trusted) if trusted else trusted_frame(spark, data_dir)
-    missing = D.missing_predictors(table.columns)
+    """Predictors absent from the stored trusted table at ``trusted``; without one, the snapshot is cleaned and stored first."""
+    if trusted is None:
+        trusted = fresh_workspace(spark, "trusted")
+        write_trusted(trusted_frame(spark, data_dir), trusted)
+    missing = D.missing_predictors(spark.read.parquet(trusted).columns)
     return spark.createDataFrame([(m,) for m in missing], "missing_column string")
 
 
@@ -183,25 +187,21 @@ def fit_split(split: DataFrame, config: RunConfig, which: tuple[str, ...] = (M.L
     return FittedRun(config, split, train, test, pre, models, M.slot_names(pre, spec))
 
 
+def union_reports(reports: Iterable[DataFrame]) -> DataFrame:
+    """The same report of several models, one below the other, by column name."""
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _scores(run: FittedRun, spec: PortfolioSpec = CREDIT) -> DataFrame:
-    parts = [M.score(m, run.test, run.config.run_id, name, run.config.threshold, spec, keep=(spec.balance_col,))
-             for name, m in run.models.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_reports(M.score(m, run.test, run.config.run_id, name, run.config.threshold, spec, keep=(spec.balance_col,))
+                         for name, m in run.models.items())
 
 
 def _diagnostics(spark: SparkSession, run: FittedRun) -> DataFrame:
-    rows = []
-    if M.LOGISTIC in run.models:
-        rows += [(run.config.run_id, M.LOGISTIC, "coefficient", i, n, v, abs(v))
-                 for i, n, v in M.coefficients(run.models[M.LOGISTIC], run.names)]
-    if M.FOREST in run.models:
-        rows += [(run.config.run_id, M.FOREST, "importance", i, n, v, abs(v))
-                 for i, n, v in M.importances(run.models[M.FOREST], run.names)]
-    return spark.createDataFrame(rows, "run_id string, model string, metric string, feature_index int, "
-                                       "feature_name string, value double, absolute_value double")
+    kinds = {M.LOGISTIC: ("coefficient", M.coefficients), M.FOREST: ("importance", M.importances)}
+    schema = "run_id string, model string, metric string, feature_index int, feature_name string, value double, absolute_value double"
+    return union_reports(spark.createDataFrame([(run.config.run_id, name, metric, i, slot, v, abs(v)) for i, slot, v in values(run.models[name], run.names)], schema)
+                         for name, (metric, values) in kinds.items() if name in run.models)
 
 
 def rank_features(diagnostics: DataFrame) -> DataFrame:

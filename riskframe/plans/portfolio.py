@@ -198,9 +198,9 @@ def impossible_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.impossible_dates(read_snapshot(spark, data_dir))
 
 
-def quarantine_unparseable_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Lists unparseable cells and writes them beside the trusted table."""
-    output = output or fresh_workspace(spark, "quarantine")
+def quarantine_unparseable_values(spark: SparkSession, data_dir: str, trusted: str | None = None) -> DataFrame:
+    """Lists unparseable cells and writes them beside the trusted table, to ``<trusted>_quarantine``."""
+    output = f"{trusted or fresh_workspace(spark, 'trusted')}_quarantine"
     cells = P.quarantine_cells(read_snapshot(spark, data_dir))
     cells.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)

@@ -24,7 +24,7 @@ def test_model_frame_keeps_labelled_active_rows_and_fills_blanks(spark):
     frame = D.model_frame(spark.createDataFrame([tuple(r.values()) for r in rows], schema))
     got = {r.record_key: r for r in frame.collect()}
     labels = sorted(r.riesgo_crediticio_exp for r in got.values())
-    assert labels[0] == 0 and labels[-1] == 1 and len(labels) <= 3
+    assert labels == [0, 0, 1]
     assert {r[s.categorical_predictors[2]] for r in got.values()} == {r[s.categorical_predictors[3]] for r in got.values()} == {"__MISSING__"}
     assert not set(frame.columns) & set(s.sensitive_columns + s.leakage_columns)
 
