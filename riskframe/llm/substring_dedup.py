@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm import tokens
@@ -49,10 +49,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"),
                        (F.xxhash64("text") % 30000).cast("short").alias("tag"), "text")
     stretches = rows.select("doc", "tag", "text").mapInArrow(_stretches(window), "anchor long, body long, doc long, start int, n short, tag short")
-    # With the filters that the joins below would add by themselves, all of them read one and the same shuffle.
+    # With the filters that the joins below would add by themselves, all that follows reads one and the same shuffle.
     stretches = stretches.where("anchor is not null and body is not null")
-    shared = stretches.groupBy("anchor").agg(F.count("*").alias("places"), F.min("n").alias("least")).where("places > 1 or least < 0").select("anchor")
-    seen = stretches.join(shared, "anchor")
+    same = Window.partitionBy("anchor")
+    seen = stretches.withColumns({"places": F.count("*").over(same), "least": F.min("n").over(same)}).where("places > 1 or least < 0").drop("places", "least")
     firsts = seen.groupBy("body").agg(F.min(F.struct("doc", "start", "tag", "n")).alias("first"), F.min("anchor").alias("anchor"))
     differing = firsts.groupBy("anchor").agg(F.count("*").alias("bodies"), F.min("first.n").alias("least")).where("bodies > 1 or least < 0")
     compared = firsts.join(differing.select("anchor"), "anchor").select("first.*", F.lit(True).alias("differ"))
