@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import evaluation as E
-from riskframe.sources.tables import read_table
+from riskframe.operators.calibration import calibrate, calibration_map
+from riskframe.sources.tables import fresh_workspace, read_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +53,12 @@ def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_threshold_choice(spark: SparkSession, data_dir: str, beta: float = 1.0) -> DataFrame:
     """The threshold that best balances precision and recall for each run and model; a ``beta`` above 1 favours recall."""
     return E.best_thresholds(_scores(spark, data_dir), beta)
+
+
+def calibrated_risk_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stored scores with calibrated probabilities; the mapping is stored under ``output``, one folder per run and model."""
+    output = output or fresh_workspace(spark, "calibration")
+    scores = _scores(spark, data_dir).select("run_id", "model", "record_key", "actual_label", "risk_probability")
+    calibration_map(scores).write.mode("overwrite").partitionBy("run_id", "model").parquet(output)
+    mapping = spark.read.schema("low double, high double, probability double, run_id string, model string").parquet(output)
+    return calibrate(scores, mapping)

@@ -1,5 +1,6 @@
 """Whole runs: stages that go on after a stop, saved models that are found again."""
 
+import math
 import os
 from dataclasses import replace
 
@@ -91,3 +92,16 @@ def test_a_saved_model_scores_the_test_rows_as_in_its_run(spark, sf001, saved, m
     both = once(scores, "now").join(once(tested, "then"), "record_key")
     assert both.count() > 3000 and both.where("abs(now - then) > 1e-12").count() == 0
     assert auc_exact(scores.where("actual_label is not null")).first().auc_roc > 0.6
+
+
+def test_reasons_sum_to_the_log_odds(spark, sf001, saved, monkeypatch):
+    monkeypatch.setattr(modelling, "fit_split", None)
+    rows = modelling.risk_reason_list(spark, sf001, saved).collect()
+    listed = {r.record_key: r.risk_probability for r in modelling.collection_priority_list(spark, sf001, saved, name="logistic_regression").collect()}
+    assert {r.record_key: r.risk_probability for r in rows} == pytest.approx(listed)
+    assert len({r.base for r in rows}) == 1
+    for r in rows:
+        assert r.aporte_1 >= r.aporte_2 >= r.aporte_3 and len({r.razon_1, r.razon_2, r.razon_3} & set(CREDIT.predictors)) == 3
+        odds = math.log(r.risk_probability / (1 - r.risk_probability))
+        assert r.base + r.aporte_1 + r.aporte_2 + r.aporte_3 + r.resto == pytest.approx(odds, abs=1e-6)
+    assert sum(math.log(r.risk_probability / (1 - r.risk_probability)) for r in rows) / len(rows) == pytest.approx(rows[0].base)
