@@ -31,8 +31,9 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: A value that so many owners hold is a copied example.
+#: A value that so many owners, or so many repositories of fewer owners, hold is a copied example.
 MANY_OWNERS = 3
+MANY_REPOSITORIES = 20
 
 _SPANS = "array<struct<start:int,rank:int,end:int,value:bigint>>"
 
@@ -78,12 +79,15 @@ def value_ownership(candidates: DataFrame, owner: str, repository: str) -> DataF
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", kinds: tuple[Kind, ...] = KINDS,
-                 many_owners: int = MANY_OWNERS) -> DataFrame:
+                 many_owners: int = MANY_OWNERS, many_repositories: int = MANY_REPOSITORIES) -> DataFrame:
     """Per document its candidates, and how many of them look live.
 
     Returns ``doc_id``, ``spans`` (see ``find_candidates``), ``n_live`` and
-    ``n_copied``: candidates whose value fewer than ``many_owners`` owners hold,
-    and the others.  Repeated rows are returned each.
+    ``n_copied``: candidates whose value fewer than ``many_owners`` owners and
+    fewer than ``many_repositories`` repositories hold, and the others.  A real
+    credential stands in few places of its owner; an example that one owner has
+    copied all over is no more live than one that many owners have.  Repeated rows
+    are returned each.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), "text")
@@ -91,7 +95,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     each = found.select("doc_id", "key", "owner", "repository", F.explode("spans").alias("span")).select("*", F.col("span.value").alias("value"))
     known = value_ownership(each, "owner", "repository")
     places = each.groupBy("doc_id", "key", "value").agg(F.count("*").alias("places"), F.count_distinct("span").alias("once"))
-    copied = F.sum(F.when(F.col("owners") >= many_owners, F.col("once")).otherwise(0)).alias("n_copied")
+    copied = F.sum(F.when((F.col("owners") >= many_owners) | (F.col("repositories") >= many_repositories), F.col("once")).otherwise(0)).alias("n_copied")
     judged = places.join(known, "value").groupBy(F.col("doc_id").alias("id"), F.col("key").alias("of")).agg(copied)
     joined = found.join(judged, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("of")), "left")
     n_copied = F.coalesce("n_copied", F.lit(0)).cast("long")

@@ -99,6 +99,15 @@ def test_secrets_match_the_patterns_and_copied_ones_are_told_apart(spark):
     assert (got[0].n_live, got[0].n_copied, got[1].n_copied, got[3].n_live) == (1, 1, 1, 1)
 
 
+def test_a_secret_in_many_repositories_of_one_owner_is_a_copy(spark):
+    # Credentials made up for the test: one stands in 19 repositories, one in 20, each repeated in its first.
+    rows = [(i, "token=abcdefg1 token=abcdefg1", "one") if i == 0 else (i, "token=abcdefg1", "one") for i in range(19)]
+    rows += [(100 + i, "token=abcdefg2", "one") for i in range(20)] + [(100, "token=abcdefg2", "one")]
+    got = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.n_live, r.n_copied) for r in got if r.doc_id < 100} == {(2, 0), (1, 0)} and {(r.n_live, r.n_copied) for r in got if r.doc_id >= 100} == {(0, 1)}
+    assert secret_scan.scan_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
 def test_event_logs_fold_into_final_messages_that_read_back(spark):
     # Chat turns made up for the test, with the template's own control strings.
     tricky = "\\### x </turn>\n \\b\\h <//turn> ####"
