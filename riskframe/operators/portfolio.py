@@ -157,13 +157,13 @@ def monthly_trend(trusted: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame
 def latest_per_key(trusted: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
     """One row per stripped obligation number, from its latest (year, month).
 
-    Rows tied on the latest month are identical once stripped; the full row is
-    the final tie-breaker so the pick never depends on arrival order.
+    Among different rows of the latest month a hash of the whole row decides, so
+    the pick never depends on arrival order.
     """
     dated = trusted.where(F.col(spec.year_col).isNotNull() & F.col(spec.month_col).isNotNull())
     dated = dated.withColumn(spec.key_col, F.trim(F.col(spec.key_col)))
     others = [c for c in dated.columns if c not in (spec.year_col, spec.month_col, spec.key_col)]
-    order = [F.desc(spec.year_col), F.desc(spec.month_col)] + [F.asc_nulls_first(c) for c in others]
+    order = [F.desc(spec.year_col), F.desc(spec.month_col), F.xxhash64(*others)]
     w = Window.partitionBy(spec.key_col).orderBy(*order)
     return dated.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 

@@ -24,33 +24,49 @@ def _pairs(cols: Sequence[str], value=lambda c: F.col(c)):
 
 def table_summary(df: DataFrame, expected: Sequence[str], cutoff: _dt.date = CREDIT.cutoff) -> DataFrame:
     """(metric, value) rows: rows, columns, expected_columns_match, cut_off_date."""
-    matches = list(df.columns) == list(expected)
+    return _summary(df.agg(F.count(F.lit(1)).alias("__rows")), df.columns, expected, cutoff)
+
+
+def _summary(counted: DataFrame, columns: Sequence[str], expected: Sequence[str], cutoff: _dt.date) -> DataFrame:
     metrics = [
-        ("rows", F.col("rows").cast("string")),
-        ("columns", F.lit(str(len(df.columns)))),
-        ("expected_columns_match", F.lit("true" if matches else "false")),
+        ("rows", F.col("__rows").cast("string")),
+        ("columns", F.lit(str(len(columns)))),
+        ("expected_columns_match", F.lit("true" if list(columns) == list(expected) else "false")),
         ("cut_off_date", F.lit(str(cutoff))),
     ]
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.inline(F.array(*[
+    return counted.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in metrics
     ])))
 
 
+def _blank_counts(cols: Sequence[str]) -> list:
+    return [F.count(F.lit(1)).alias("__rows"), *[F.count_if(is_blank(c)).alias(c) for c in cols]]
+
+
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """(column, null_count, null_pct): NULL or blank text counts as missing."""
     cols = list(df.columns if cols is None else cols)
-    counts = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(is_blank(c)).alias(c) for c in cols],
-    )
-    long = counts.unpivot("__rows", cols, "column", "null_count")
-    return long.select(
+    return _null_shares(df.agg(*_blank_counts(cols)), cols)
+
+
+def _null_shares(counted: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return counted.unpivot("__rows", list(cols), "column", "null_count").select(
         "column",
         F.col("null_count").cast("bigint").alias("null_count"),
         F.coalesce(F.try_divide(F.col("null_count"), F.col("__rows")), F.lit(0.0)).cast("double").alias("null_pct"),
     )
 
 
+def column_reports(df: DataFrame, expected: Sequence[str], categories: Sequence[str], cutoff: _dt.date = CREDIT.cutoff, rsd: float = 0.05) -> dict[str, DataFrame]:
+    """The reports ``summary``, ``nulls`` and ``cardinality`` of all columns, from one pass over the rows."""
+    present = [c for c in categories if c in df.columns]
+    sketches = [F.approx_count_distinct(c, rsd).alias(f"__distinct_{c}") for c in present]
+    one = df.agg(*_blank_counts(df.columns), *sketches).collect()
+    counted = df.sparkSession.createDataFrame(one)
+    distinct = df.sparkSession.createDataFrame([(c, one[0][f"__distinct_{c}"]) for c in present], "column string, approx_distinct bigint")
+    return {"summary": _summary(counted, df.columns, expected, cutoff), "nulls": _null_shares(counted, df.columns), "cardinality": distinct}
+
+
 def duplicate_count(df: DataFrame, ignore: Sequence[str] = CREDIT.sensitive_columns) -> DataFrame:
     """One row: duplicate_rows = sum over groups of equal rows (ignoring ``ignore``) of size - 1."""
     cols = [c for c in df.columns if c not in set(ignore)]

@@ -279,10 +279,9 @@ def raw_profile_job(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def profile_raw(raw: DataFrame, expected: list[str], output: str, spec: PortfolioSpec = CREDIT) -> DataFrame:
     """Writes the profile reports of raw rows; returns the summary."""
-    write_report(R.table_summary(raw, expected, spec.cutoff), os.path.join(output, "summary"))
-    write_report(R.null_profile(raw), os.path.join(output, "nulls"))
+    for name, report in R.column_reports(raw, expected, spec.profiled_categories, spec.cutoff).items():
+        write_report(report, os.path.join(output, name))
     write_report(R.duplicate_count(raw, spec.sensitive_columns), os.path.join(output, "duplicates"))
-    write_report(R.cardinality_approx(raw, spec.profiled_categories), os.path.join(output, "cardinality"))
     write_distributions(R.value_counts(raw, spec.status_columns), list(spec.status_columns), os.path.join(output, "distribution"))
     return raw.sparkSession.read.schema("metric string, value string").option("header", True).csv(
         os.path.join(output, "summary"))

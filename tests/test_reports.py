@@ -56,6 +56,13 @@ def test_table_summary_compares_the_columns(spark):
     assert dict(R.table_summary(raw.drop("Sexo"), CREDIT.raw_columns).collect())["expected_columns_match"] == "false"
 
 
+def test_column_reports_from_one_pass_equal_those_made_alone(spark, odd):
+    raw = spark.read.parquet(f"{odd}/portfolio_snapshot.parquet")
+    got = {name: sorted(map(tuple, report.collect())) for name, report in R.column_reports(raw, CREDIT.raw_columns, CREDIT.profiled_categories).items()}
+    alone = {"summary": R.table_summary(raw, CREDIT.raw_columns), "nulls": R.null_profile(raw), "cardinality": R.cardinality_approx(raw)}
+    assert got == {name: sorted(map(tuple, report.collect())) for name, report in alone.items()}
+
+
 def test_active_distributions_count_every_value(spark, odd):
     active = portfolio.active_frame(spark, odd)
     columns = [*CREDIT.status_columns, CREDIT.days_col]
