@@ -77,7 +77,10 @@ def is_contaminated(share: int = 20) -> Column:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with their own columns, that are not contaminated."""
+    """The documents, with their own columns, that are not contaminated.
+
+    Null and empty texts hold no passages and stay, as repeated clean rows do.
+    """
     keep = "__clean"
     found = find_passages(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")), benchmark)
     return found.select("row", (~is_contaminated()).alias(keep)).where(keep).select("row.*")

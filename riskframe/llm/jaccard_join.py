@@ -120,7 +120,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that are the first of their group of near copies."""
+    """The documents that are the first of their group of near copies.
+
+    A document is known by its ``doc_id``: rows that share one stay or go
+    together, and rows without one stay.  Null and empty texts are like no other
+    and stay.
+    """
     later = join_similar(docs).where("class_id != doc_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 

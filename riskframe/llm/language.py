@@ -190,7 +190,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents, with their own columns, whose language can be told; those without letters go."""
+    """The documents, with their own columns, whose language can be told.
+
+    Null and empty texts and those without letters go.  Repeated rows stay as
+    often as they come.  Without any labelled language all go.
+    """
     model = fit_languages(docs.where(~is_held_out()))
     rows = docs.select(F.struct(*docs.columns).alias("own"), "text")
     return predict_languages(rows, model).where(F.col("lang_pred") != UNKNOWN).select("own.*")

@@ -121,7 +121,11 @@ def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as whole documents, with their own columns: each as often as the mix takes its words, rounded."""
+    """The mix as whole documents, with their own columns: each as often as the mix takes its words, rounded.
+
+    Null and empty texts have no words to take and go.  Repeated rows are
+    documents of their own.
+    """
     mixed = mix_sources(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text"))
     copies = F.round(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
     return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")

@@ -91,5 +91,5 @@ def shard_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """The documents with their shard and slot among equal shards."""
+    """The documents with their shard and slot among equal shards; null, empty and repeated ones get a slot each."""
     return assign_shards(docs, even_tree(shards))
