@@ -176,17 +176,22 @@ def fit_split(split: DataFrame, config: RunConfig, which: tuple[str, ...] = (M.L
     split = split.persist()
     train = split.where(F.col(D.SPLIT_COL) == "train")
     test = split.where(F.col(D.SPLIT_COL) == "test")
-    weighted = D.add_class_weights(train, spec.label_col)
-    fills = FE.collect_fills(FE.median_fills(train, spec), spec)
-    pre = M.fit_preprocessing(train, fills, spec)
-    models = {}
-    if M.LOGISTIC in which:
-        models[M.LOGISTIC] = M.fit_logistic(weighted, pre, config, spec)
-    if M.FOREST in which:
-        models[M.FOREST] = M.fit_forest(weighted, pre, config, spec)
+    weighted, pre = prepare(train, spec)
+    models = {name: fit_model(name, weighted, pre, config, spec) for name in (M.LOGISTIC, M.FOREST) if name in which}
     return FittedRun(config, split, train, test, pre, models, M.slot_names(pre, spec))
 
 
+def prepare(train: DataFrame, spec: PortfolioSpec = CREDIT) -> tuple[DataFrame, PipelineModel]:
+    """Training rows with class weights, and the preprocessing fitted on them."""
+    fills = FE.collect_fills(FE.median_fills(train, spec), spec)
+    return D.add_class_weights(train, spec.label_col), M.fit_preprocessing(train, fills, spec)
+
+
+def fit_model(name: str, weighted: DataFrame, preprocessing: PipelineModel, config: RunConfig, spec: PortfolioSpec = CREDIT) -> PipelineModel:
+    fit = M.fit_logistic if name == M.LOGISTIC else M.fit_forest
+    return fit(weighted, preprocessing, config, spec)
+
+
 def union_reports(reports: Iterable[DataFrame]) -> DataFrame:
     """The same report of several models, one below the other, by column name."""
     return reduce(DataFrame.unionByName, reports)

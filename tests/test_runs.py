@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.evaluation import auc_exact
-from riskframe.plans import full_run, modelling, portfolio
+from riskframe.plans import full_run, modelling, portfolio, settings_search
 from riskframe.runs import Runs
 from riskframe.spec import CREDIT
 
@@ -105,3 +105,15 @@ def test_reasons_sum_to_the_log_odds(spark, sf001, saved, monkeypatch):
         odds = math.log(r.risk_probability / (1 - r.risk_probability))
         assert r.base + r.aporte_1 + r.aporte_2 + r.aporte_3 + r.resto == pytest.approx(odds, abs=1e-6)
     assert sum(math.log(r.risk_probability / (1 - r.risk_probability)) for r in rows) / len(rows) == pytest.approx(rows[0].base)
+
+
+def test_settings_are_chosen_on_training_rows_and_saved(spark, sf001, tmp_path):
+    tries = (settings_search.Setting("logistic_regression", iterations=1), settings_search.Setting("logistic_regression", iterations=8),
+             settings_search.Setting("random_forest", trees=2, depth=2))
+    rows = settings_search.model_settings_search(spark, sf001, SMALL, tries, 2, str(tmp_path)).collect()
+    train = modelling._train(spark, sf001, SMALL).count()
+    assert [r.validation_rows for r in rows] == [train] * 3
+    assert [(r.iteraciones, r.arboles, r.profundidad) for r in rows] == [(1, None, None), (8, None, None), (None, 2, 2)]
+    assert rows[2].elegido and rows[0].elegido == (rows[0].auc_roc >= rows[1].auc_roc) != rows[1].elegido
+    assert all((r.auc_roc_test is not None) == r.elegido and 0.5 < r.auc_roc < 0.9 for r in rows)
+    assert Runs(spark, str(tmp_path)).find_model("random_forest")[0] == "first"
