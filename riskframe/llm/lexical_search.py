@@ -2,9 +2,10 @@
 
 A document is a sparse vector with a value for each term that some query uses;
 its score is the inner product with the query.  Documents are split into ever
-smaller balls around their centres.  Centre and radius bound the score of
-everything inside, so whole subtrees are passed over once enough better
-documents are known, and only the leaves that remain are scored, in integers.
+smaller balls around their centres.  A ball's centre and its radius, as a whole
+and along each term, bound the score of everything inside.  So whole subtrees
+are passed over once enough better documents are known, and only the leaves that
+remain are scored, in integers.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ class BallTree:
     children: list[tuple[int, ...]]
     centres: np.ndarray
     radii: np.ndarray
+    #: Centre plus radius along each term.
+    tops: np.ndarray
 
 
 def rank_documents(docs: DataFrame, queries: DataFrame, k: int = BEST, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -159,7 +162,7 @@ def build_tree(ids: np.ndarray, first: np.ndarray, terms: np.ndarray, values: np
     scaled = values * weights[terms].astype(float)
     sizes, order = np.diff(first), np.arange(len(ids))
     squares = np.add.reduceat(scaled ** 2, first[:-1])
-    spans, children, centres, radii = [(0, len(ids))], [()], [], []
+    spans, children, centres, radii, tops = [(0, len(ids))], [()], [], [], []
     for node in iter(_numbers(spans)):
         a, b = spans[node]
         own = order[a:b]
@@ -171,6 +174,9 @@ def build_tree(ids: np.ndarray, first: np.ndarray, terms: np.ndarray, values: np
         # rounding may make a distance too small by a share of the squares it comes from
         radii.append(math.sqrt(max(float((apart + 1e-9 * (squares[own] + centre @ centre)).max()), 0.0)))
         centres.append(centre)
+        top = np.zeros(len(weights))
+        np.maximum.at(top, own_terms, own_values)
+        tops.append(top)
         if b - a > leaf:
             dense = lambda i: np.bincount(terms[first[i]:first[i + 1]], scaled[first[i]:first[i + 1]], len(weights))
             one = dense(own[np.argmax(apart)])
@@ -181,7 +187,7 @@ def build_tree(ids: np.ndarray, first: np.ndarray, terms: np.ndarray, values: np
             spans += [(a, middle), (middle, b)]
             children += [(), ()]
     at = tokens.flat_ranges(first[order], sizes[order])
-    return BallTree(ids[order], np.r_[0, np.cumsum(sizes[order])], terms[at], values[at], spans, children, np.array(centres), np.array(radii))
+    return BallTree(ids[order], np.r_[0, np.cumsum(sizes[order])], terms[at], values[at], spans, children, np.array(centres), np.array(radii), np.array(tops))
 
 
 def _numbers(growing: list) -> Iterator[int]:
@@ -195,7 +201,7 @@ def _numbers(growing: list) -> Iterator[int]:
 def search_tree(tree: BallTree, query: Query, weights: np.ndarray, k: int, best: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of the ``k`` best of this tree and of ``best``, what was found before."""
     bounds = tree.centres[:, query.terms] @ query.counts + math.sqrt(float((query.counts.astype(float) ** 2).sum())) * tree.radii
-    bounds = bounds * (1 + 1e-9) + 1
+    bounds = np.minimum(bounds, tree.tops[:, query.terms] @ query.counts) * (1 + 1e-9) + 1
     wanted = np.zeros(len(weights), np.int64)
     wanted[query.terms] = query.counts * weights[query.terms]
     heap = [(-bounds[0], 0)]
