@@ -57,14 +57,15 @@ def _null_shares(counted: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def column_reports(df: DataFrame, expected: Sequence[str], categories: Sequence[str], cutoff: _dt.date = CREDIT.cutoff, rsd: float = 0.05) -> dict[str, DataFrame]:
-    """The reports ``summary``, ``nulls`` and ``cardinality`` of all columns, from one pass over the rows."""
-    present = [c for c in categories if c in df.columns]
-    sketches = [F.approx_count_distinct(c, rsd).alias(f"__distinct_{c}") for c in present]
-    one = df.agg(*_blank_counts(df.columns), *sketches).collect()
-    counted = df.sparkSession.createDataFrame(one)
-    distinct = df.sparkSession.createDataFrame([(c, one[0][f"__distinct_{c}"]) for c in present], "column string, approx_distinct bigint")
-    return {"summary": _summary(counted, df.columns, expected, cutoff), "nulls": _null_shares(counted, df.columns), "cardinality": distinct}
+def column_reports(df: DataFrame, expected: Sequence[str], categories: Sequence[str], cutoff: _dt.date = CREDIT.cutoff) -> dict[str, DataFrame]:
+    """The reports ``summary``, ``nulls`` and ``cardinality`` of all columns.
+
+    Counts share one pass.  Sketches take another: together with them, the counts
+    would leave generated code.
+    """
+    counted = df.sparkSession.createDataFrame(df.agg(*_blank_counts(df.columns)).collect())
+    return {"summary": _summary(counted, df.columns, expected, cutoff), "nulls": _null_shares(counted, df.columns),
+            "cardinality": cardinality_approx(df, categories)}
 
 
 def duplicate_count(df: DataFrame, ignore: Sequence[str] = CREDIT.sensitive_columns) -> DataFrame:
