@@ -1,9 +1,9 @@
-"""Joining documents whose sets of word n-grams are alike, with a MinHash LSH forest.
+"""Joining documents whose sets of word n-grams are alike, by prefixes of MinHash signatures.
 
-Each tree of the forest sorts all distinct texts by its own MinHash values, as a
-prefix trie would.  The matched prefix is shortened to the depth at which the
-trees together reach the target recall; texts that share it in some tree are
-candidates, and are verified on their full sets.  Pairs from small subtrees are
+Each of several trees has MinHash values of its own.  The matched prefix has one
+depth for all texts, the longest at which the trees together reach the target
+recall; texts that share it in some tree are candidates, and are verified on
+their full sets.  Pairs from small subtrees are
 verified one by one.  Large subtrees that share texts form a crowd, whose texts
 are compared block by block.
 """
