@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is cut into equal blocks, of one word each unless told otherwise, so that
-even the smallest source gets its share of a corpus of any size.  Blocks go to sources one by one,
+The mix is cut into blocks of equally many words, few enough for the smallest
+source to get its share of a corpus of any size.  Blocks go to sources one by one,
 each to the source with the highest quotient of its target and 1, 3, 5, ... for
 the blocks it has already.  The same sequence fills training shard after
 training shard, so each shard gets whole numbers of blocks and the sums stay in
-proportion.  A source's blocks then cover its documents in seeded order.
+proportion.  A source's documents lie in seeded order, and its shards take their
+blocks from there one after another.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from riskframe.session import ensure_checkpoint_dir
 
 #: Training shards that the blocks fill in turn.
 SHARDS = 16
+#: Words of a block: so many at most, and so few that the smallest target has this many blocks, or one word.
+BLOCK_WORDS, LEAST_BLOCKS = 1000, 10_000
 #: A source gives at most so many times its own words.
 MOST_REPEATS = 3
 #: Weights of the sources in order of their names, over and over.
@@ -55,19 +58,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 
 def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = SHARDS) -> DataFrame:
-    """Whole blocks per source and training shard: ``source``, ``shard``, ``blocks``.
+    """Whole blocks per source and training shard: ``source``, ``shard``, ``blocks``, ``words`` (in those blocks).
 
-    ``blocks`` is their number in all; by default there is one for each word of the
-    targets.  The work grows with the sources, not with the blocks.
+    ``blocks`` is their number in all; by default it follows from ``BLOCK_WORDS`` and
+    ``LEAST_BLOCKS``.  The work grows with the sources, not with the blocks.
 
     For a number of blocks N and m sources, each source surely gets its rounded
     share of N - m/2 blocks; only the next few quotients of each compete for the
     rest.  The counts for 1/16, 2/16, ... of all blocks differ by each shard's quota.
     """
     everything = Window.partitionBy()
-    share = F.col("target") / F.sum("target").over(everything)
-    total_blocks = F.round(F.sum("target").over(everything)).cast("long") if blocks is None else F.lit(blocks)
-    known = targets.where("target > 0").select("source", "target", share.alias("share"), total_blocks.alias("total"), F.count("*").over(everything).alias("m"))
+    all_words = F.sum("target").over(everything)
+    fitting = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.min("target").over(everything) / LEAST_BLOCKS)))
+    block = fitting if blocks is None else all_words / blocks
+    known = targets.where("target > 0").select(
+        "source", "target", (F.col("target") / all_words).alias("share"), block.alias("block"), F.round(all_words / block).cast("long").alias("total"), F.count("*").over(everything).alias("m"))
     steps = known.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     steps = steps.withColumn("until", F.floor((F.col("shard") + 1) * F.col("total") / shards))
     sure = F.greatest(F.lit(0), F.ceil(F.col("share") * (F.col("until") - F.col("m") / 2) - 0.5)).cast("long")
@@ -76,24 +81,27 @@ def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = SH
     seats = steps.withColumn("seat", F.explode(F.sequence(F.col("sure"), F.col("most"))))
     best = Window.partitionBy("shard").orderBy((F.col("target") / (2 * F.col("seat") + 1)).desc(), F.col("source").asc_nulls_last())
     won = F.sum(F.when(F.col("place") <= F.col("open"), 1).otherwise(0))
-    total = seats.withColumn("place", F.row_number().over(best)).groupBy("source", "shard", "sure").agg(won.alias("won"))
+    total = seats.withColumn("place", F.row_number().over(best)).groupBy("source", "shard", "sure", "block").agg(won.alias("won"))
     so_far = F.col("sure") + F.col("won")
     by_shard = Window.partitionBy("source").orderBy("shard")
-    return total.select("source", "shard", (so_far - F.coalesce(F.lag(so_far).over(by_shard), F.lit(0))).alias("blocks"))
+    quotas = total.select("source", "shard", "block", (so_far - F.coalesce(F.lag(so_far).over(by_shard), F.lit(0))).alias("blocks"))
+    return quotas.select("source", "shard", "blocks", F.round(F.col("blocks") * F.col("block")).cast("long").alias("words"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 0) -> DataFrame:
-    """Adds ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes, repeats counted).
+    """Adds ``size``, ``source_size``, ``target``, ``taken`` (words the mix takes, repeats counted) and ``shards``.
 
-    The documents of a source lie on a circle in seeded order, and its blocks
-    cover the circle from its start, several times round if need be: all
-    documents are taken equally often but for the last, part-way round.  The
-    result depends on the rows and the seed alone.
+    The documents of a source lie on a circle in seeded order.  The blocks of its
+    first training shard cover the circle from its start, those of the next one
+    go on from there, several times round if need be: all documents are taken
+    equally often but for the last, part-way round.  ``shards`` lists each
+    training shard that takes words of the document, and how many.  The result
+    depends on the rows and the seed alone.
 
     Null and empty texts have no words and none are taken.  A null source is a
     source.  Repeated rows count each.  Columns of the added names are replaced.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
+    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken", "shards")]
     sized = docs.select(*own, word_count(F.col("text")).alias("size"))
     return _take(sized, weights, most, seed)
 
@@ -101,23 +109,33 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 def _take(sized: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> DataFrame:
     """As ``mix_sources``, for rows that have their ``size`` already."""
     targets = source_targets(sized.select("source", "size"), weights, most)
-    given = block_quotas(targets).groupBy("source").agg(F.sum("blocks").alias("blocks"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("shard"))
+    given = block_quotas(targets).withColumn("upto", upto).groupBy("source").agg(
+        F.array_sort(F.collect_list(F.struct("shard", (F.col("upto") - F.col("words")).alias("after"), "upto"))).alias("__given"))
     quotas = targets.join(given.withColumnRenamed("source", "__s"), F.col("source").eqNullSafe(F.col("__s")), "left")
-    quotas = quotas.select(F.col("source").alias("__s"), "source_size", "target", F.least(F.coalesce("blocks", F.lit(0)), F.col("source_size") * most).alias("__words"))
+    quotas = quotas.select(F.col("source").alias("__s"), "source_size", "target", "__given")
     order = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size")]
     placed = running_start(sized, "source", order, F.col("size"), slice_count(sized), "__start")
     joined = placed.join(quotas, F.col("source").eqNullSafe(F.col("__s")), "left")
-    rounds, rest = F.expr("__words div source_size"), F.col("__words") % F.col("source_size")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("__start")))
-    taken = F.when(F.col("size") > 0, rounds * F.col("size") + part).otherwise(0).cast("long")
-    return joined.withColumn("taken", taken).drop("__s", "__words", "__start")
+
+    def covered(words: Column) -> Column:
+        """Words of the document among the first ``words`` on its source's circle."""
+        words, circle = F.least(words, F.col("source_size") * most), F.greatest("source_size", F.lit(1))
+        part = F.greatest(F.lit(0), F.least(F.col("size"), words % circle - F.col("__start")))
+        return F.call_function("div", words, circle) * F.col("size") + part
+
+    by_shard = F.transform("__given", lambda g: F.struct(g["shard"].alias("shard"), (covered(g["upto"]) - covered(g["after"])).cast("long").alias("words")))
+    filled, none = F.col("size") > 0, F.expr("cast(array() as array<struct<shard:int,words:bigint>>)")
+    return joined.withColumns({
+        "taken": F.when(filled, covered(F.element_at("__given", -1)["upto"])).otherwise(0).cast("long"),
+        "shards": F.when(filled, F.filter(by_shard, lambda s: s["words"] > 0)).otherwise(none)}).drop("__s", "__given", "__start")
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, its source's words and target, and the words the mix takes."""
+    """Per document: its words, its source's words and target, the words the mix takes, and the training shards that take them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     ensure_checkpoint_dir(spark)
-    return _take(docs.checkpoint(), WEIGHTS, MOST_REPEATS, 0).select("doc_id", "size", "source_size", "target", "taken")
+    return _take(docs.checkpoint(), WEIGHTS, MOST_REPEATS, 0).select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
