@@ -60,6 +60,26 @@ def test_small_sources_keep_their_share_of_a_large_corpus(spark):
     assert dict(mixing.block_quotas(targets).groupBy("source").agg(F.sum("blocks")).collect()) == {"large": 5 * 10 ** 12, "small": 6, None: 3}
 
 
+def test_each_shard_takes_the_blocks_of_its_quotas(spark):
+    docs = spark.createDataFrame([(i, "w " * (5 + i % 90), f"s{i % 7 % 3}") for i in range(400)], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(docs).collect()
+    taken = {}
+    for r in rows:
+        assert r.taken == sum(s.words for s in r.shards)
+        for s in r.shards:
+            taken[r.source, s.shard] = taken.get((r.source, s.shard), 0) + s.words
+    targets = mixing.source_targets(docs.select("source", mixing.word_count(F.col("text")).alias("size")))
+    assert taken == {(r.source, r.shard): r.words for r in mixing.block_quotas(targets).collect() if r.words}
+    assert len({shard for _, shard in taken}) == mixing.SHARDS
+
+
+def test_blocks_hold_more_words_in_larger_corpora(spark):
+    for scale, words in ((1, 1), (10 ** 5, 10), (10 ** 9, 1000)):
+        targets = spark.createDataFrame([("a", 5.0 * scale), ("b", 1.0 * scale)], "source string, target double")
+        rows = mixing.block_quotas(targets).collect()
+        assert {r.words for r in rows} == {r.blocks * words for r in rows} and sum(r.words for r in rows) == 6 * scale
+
+
 def test_fingerprints_estimate_common_word_groups(docs, texts):
     rows = fingerprints.add_fingerprint(docs).select("doc_id", "fingerprint")
     got = dict(rows.collect())
@@ -108,6 +128,17 @@ def test_a_secret_in_many_repositories_of_one_owner_is_a_copy(spark):
     assert secret_scan.scan_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_a_live_secret_is_found_where_its_owner_has_it_bare(spark):
+    # Credentials made up for the test.
+    texts = [(1, "one", "password: hunter22"), (2, "one", "é😀 login with hunter22. or xhunter22, hunter22"), (2, "one", "é😀 login with hunter22. or xhunter22, hunter22"),
+             (3, "two", "hunter22"), (4, None, "token = 'abc.123' abc.123"), (5, None, "abc.123 abc.1234"), (6, "one", None), (7, "one", "password: letters"), (8, "one", "letters")]
+    texts += [(100 + i, "three", "secret: example1" if i == 0 else "see example1") for i in range(20)]
+    rows = secret_scan.scan_secrets(spark.createDataFrame(texts, "doc_id long, source string, text string")).collect()
+    bare = {r.doc_id: [(s["start"], s["end"]) for s in r.spans if s["rank"] == 3] for r in rows}
+    assert len(rows) == len(texts) and {i: found for i, found in bare.items() if found} == {2: [(14, 22), (38, 46)], 4: [(18, 25)], 5: [(0, 7)]}
+    assert {(r.n_live, r.n_copied) for r in rows if r.doc_id == 2} == {(2, 0)} and {(r.n_live, r.n_copied) for r in rows if r.doc_id == 100} == {(0, 1)}
+
+
 def test_event_logs_fold_into_final_messages_that_read_back(spark):
     # Chat turns made up for the test, with the template's own control strings.
     tricky = "\\### x </turn>\n \\b\\h <//turn> ####"
