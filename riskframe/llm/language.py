@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,8 @@ FAMILIES = {
 }
 #: Texts per language, about, that the classifiers are fitted on: the only sample taken.
 TRAINING_TEXTS = 1000
+#: Classifiers fitted at once, and sampled texts that one task of a fit holds, about.
+FITS_AT_ONCE, TASK_TEXTS = 8, 4000
 #: Slots that groups of one to three bytes are hashed to: a power of two.
 FEATURES = 2048
 GROUPS = (1, 2, 3)
@@ -101,20 +105,33 @@ def fit_languages(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, see
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000
     sample = usable.where(drawn).mapInArrow(_features, "lang string, features array<double>")
     sample = sample.select("lang", array_to_vector("features").alias("features")).checkpoint()
-    family = F.create_map(*[F.lit(x) for f, known in families.items() for lang in known for x in (lang, f)])
-    between = _fit_pairs(sample, F.element_at(family, F.col("lang")), list(families))
-    return LanguageModel(families, between, {f: _fit_pairs(sample, F.col("lang"), known) for f, known in families.items()})
-
-
-def _fit_pairs(sample: DataFrame, name: Column, names: list[str]) -> list[Pair]:
-    pairs = []
-    for first, second in combinations(names, 2):
-        rows = sample.where(name.isin(first, second)).select((name == second).cast("double").alias("label"), "features")
-        if rows.agg(F.count_distinct("label")).first()[0] < 2:
-            continue
-        model = LinearSVC(maxIter=30, regParam=1e-3, aggregationDepth=2).fit(rows)
-        pairs.append(Pair(first, second, model.coefficients.toArray(), model.intercept))
-    return pairs
+    contests = [families, *({lang: [lang] for lang in known} for known in families.values())]
+    between, *within = _fit_contests(sample, contests)
+    return LanguageModel(families, between, dict(zip(families, within)))
+
+
+def _fit_contests(sample: DataFrame, contests: list[dict[str, list[str]]]) -> list[list[Pair]]:
+    """The classifiers of each contest: one for each two of its names, which stand for one or more languages.
+
+    A fit is a long row of short jobs over a small sample, so several run at the
+    same time, each in as few tasks as can hold its texts.  Names without texts
+    in the sample have no classifiers.
+    """
+    texts = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    drawn = [{name: sum(texts.get(lang, 0) for lang in known) for name, known in names.items()} for names in contests]
+    pairs = [(i, first, second) for i, sizes in enumerate(drawn) for first, second in combinations([n for n in sizes if sizes[n]], 2)]
+
+    def fit(pair: tuple[int, str, str]) -> Pair:
+        i, first, second = pair
+        rows = sample.where(F.col("lang").isin(*contests[i][first], *contests[i][second])).select(
+            F.col("lang").isin(contests[i][second]).cast("double").alias("label"), "features")
+        tasks = -(-(drawn[i][first] + drawn[i][second]) // TASK_TEXTS)
+        model = LinearSVC(maxIter=30, regParam=1e-3, aggregationDepth=2).fit(rows.coalesce(tasks))
+        return Pair(first, second, model.coefficients.toArray(), model.intercept)
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        fitted = pool.map(inheritable_thread_target(sample.sparkSession)(fit), pairs)
+    return [[p for (at, _, _), p in zip(pairs, fitted) if at == i] for i in range(len(contests))]
 
 
 def has_letters(text: Column) -> Column:
