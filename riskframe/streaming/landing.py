@@ -88,14 +88,21 @@ def start_quality_counts(spark: SparkSession, landing: str, expected: Sequence[s
 def start_aging_totals(spark: SparkSession, landing: str, expected: Sequence[str], output: str,
                        checkpoint: str, until_caught_up: bool = True,
                        spec: PortfolioSpec = CREDIT) -> StreamingQuery:
-    """Keeps active rows, balance and arrears per delinquency bucket up to date."""
+    """Keeps active rows, balance and arrears per delinquency bucket up to date.
+
+    The few buckets are columns of a single running row, so each file updates one
+    piece of state, however many shuffle partitions the session has.
+    """
     active = filter_active(trusted_rows(file_stream(spark, landing), expected, spec), spec)
-    totals = active.groupBy(delinquency_bucket(spec.days_col, spec).alias(spec.bucket_col)).agg(
-        F.count(F.lit(1)).alias("registros"),
-        F.sum(spec.balance_col).alias("saldo_total"),
-        F.sum(spec.arrears_col).alias("mora_total"),
-    )
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(_rewrite_to(output))
+    buckets = [spec.bucket_special, *dict.fromkeys(label for _, label in spec.bucket_edges), spec.bucket_overflow]
+    inside = [delinquency_bucket(spec.days_col, spec) == label for label in buckets]
+    totals = active.groupBy().agg(*[F.struct(
+        F.lit(label).alias(spec.bucket_col), F.count_if(here).alias("registros"),
+        F.sum(F.when(here, F.col(spec.balance_col))).alias("saldo_total"),
+        F.sum(F.when(here, F.col(spec.arrears_col))).alias("mora_total"),
+    ).alias(f"__{i}") for i, (label, here) in enumerate(zip(buckets, inside))])
+    rows = totals.select(F.inline(F.array(*totals.columns))).where("registros > 0")
+    writer = (rows.writeStream.outputMode("complete").foreachBatch(_rewrite_to(output))
               .option("checkpointLocation", checkpoint))
     return _start(writer, until_caught_up)
 
