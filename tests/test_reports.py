@@ -144,3 +144,14 @@ def test_models_are_compared_on_every_metric(spark):
     scores = spark.createDataFrame(rows, "run_id string, model string, record_key string, actual_label int, prediction double, risk_probability double")
     got = {r.model: r for r in E.model_comparison(scores).collect()}
     assert {m: (r.rank_auc, r.auc_roc, r.accuracy) for m, r in got.items()} == {"good": (1, 1.0, 1.0), "same": (1, 1.0, 1.0), "bad": (3, 0.5, 0.25)}
+
+
+def test_repeated_obligations_are_found_without_shuffling_whole_rows(spark):
+    def row(key, owner=None, kind=None):
+        return tuple({CREDIT.key_col: key, CREDIT.year_col: "2026", CREDIT.month_col: "4", "Sexo": owner, "TipoDeObligacion": kind}.get(c) for c in CREDIT.raw_columns)
+
+    rows = [row("1", "ab", "c"), row(" 1", "ab", "c"), row("2", "ab", "c"), row("2", "a", "bc"), row("2", "a", "bc"), row("3", None), row("3", ""), row("4")]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CREDIT.raw_columns))
+    found = P.obligation_month_duplicates(raw)
+    assert [tuple(r) for r in found.collect()] == [("1", 2026, 4, 2, 2), ("2", 2026, 4, 3, 2), ("3", 2026, 4, 2, 2)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
