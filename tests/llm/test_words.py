@@ -199,3 +199,8 @@ def test_lines_with_replaced_words_are_all_found(spark):
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
     got = {r.doc_id: r.repeated for r in line_dedup.find_repeated_lines(docs).collect()}
     assert got == {i: [0] if g != i else [] for i, g in enumerate(group)}
+
+
+def test_word_pairs_of_all_lines_are_counted(spark):
+    lines = spark.range(120_000).selectExpr("id as line", "cast(concat('abcd', 'efgh', 'ijkl') as binary) as words")
+    assert line_dedup._pair_counts(lines).sum() == 240_000
