@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import dataset as D
 from riskframe.operators import evaluation as E
+from riskframe.operators import features as FE
 from riskframe.operators.ordering import exact_percentiles, running_totals
 from riskframe.plans import modelling as MP
 from riskframe.spec import CREDIT
@@ -86,3 +87,18 @@ def test_curve_areas_and_f1(spark):
     assert (m.tn, m.fp, m.fn, m.tp) == (3, 1, 1, 3)
     empty = E.classification_metrics(df.where("actual_label = 0")).collect()[0]
     assert empty.precision_positive == 0.0 and empty.recall_positive == 0.0 and empty.f1_positive == 0.0
+
+
+def test_rows_for_fitting_are_dealt_evenly(spark):
+    frame = spark.range(3000, numPartitions=1).selectExpr("cast(id as string) as k", "id % 7 as v")
+    dealt = D.evenly_dealt(frame)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 3 * spark.sparkContext.defaultParallelism and max(sizes) < 600
+    assert sorted(dealt.collect()) == sorted(frame.collect())
+
+
+def test_medians_are_exact_beyond_the_sketch(spark):
+    numbers = CREDIT.numeric_predictors
+    rows = spark.range(40001).select(*[F.when(F.col("id") % 5 != i, F.pmod(F.xxhash64("id", F.lit(i)), F.lit(10 ** 9)).cast("double")).alias(c) for i, c in enumerate(numbers)])
+    expected = rows.agg(*[F.expr(f"percentile_disc(0.5) within group (order by {c})").alias(c) for c in numbers]).first()
+    assert {r.feature: r.fill_value for r in FE.median_fills(rows).collect()} == expected.asDict()
