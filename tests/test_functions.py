@@ -55,3 +55,10 @@ def test_buckets_and_label(spark):
     assert [tuple(r) for r in rows] == [
         ("000", 0), ("001_030", 0), ("001_030", 1), ("000", 1), ("031_060", 1), ("181_mas", 1),
         ("999_especial", 1), ("031_060", 1), ("181_mas", 1), ("181_mas", 0), ("000", 0)]
+
+
+def test_formats_of_one_shape_share_its_test(spark):
+    rows = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), (" 05/04/2024 ",), ("04/25/2024",), ("25/25/2024",), ("",), (None,)], "x string")
+    parsed = parse_date("x")
+    assert [str(r[0]) for r in rows.select(parsed).collect()] == ["2024-02-29", "None", "2024-04-05", "2024-04-25", "None", "None", "None"]
+    assert str(parsed).count("rlike") == 2
