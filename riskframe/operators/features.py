@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordering import exact_percentiles
+from riskframe.operators.ordering import counted_percentiles
 from riskframe.spec import CREDIT, PortfolioSpec
 
 UNKNOWN_LEVEL = "__unknown"
@@ -63,19 +63,24 @@ def slot_layout(index: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
 def median_fills(train: DataFrame, spec: PortfolioSpec = CREDIT) -> DataFrame:
     """(feature, fill_value): exact training median (lower median) of each numeric predictor.
 
-    A quantile sketch first brackets each median far wider than its error.  Values
-    outside the bracket are moved to its ends, which leaves the median where it is,
-    so only the values near it are counted one by one.
+    A quantile sketch first brackets each median far wider than its error.  Of the
+    values outside the bracket only the number matters, so just those inside are
+    counted one by one.
     """
     values = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in spec.numeric_predictors}
     near = train.agg(*[F.percentile_approx(x, [0.495, 0.505], 10000).alias(c) for c, x in values.items()]).first()
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("feature"),
-                 F.when(x.isNotNull(), F.greatest(F.lit(near[c][0]), F.least(F.lit(near[c][1]), x))).alias("value"))
-        for c, x in values.items() if near[c]
-    ])
-    long = train.select(F.inline(pairs if any(near) else F.expr("cast(array() as array<struct<feature string, value double>>)")))
-    return exact_percentiles(long, ["feature"], "value", [0.5], ["fill_value"])
+    ends = {c: near[c] for c in values if near[c]}
+    if not ends:
+        return train.sparkSession.createDataFrame([], "feature string, fill_value double")
+    inside = train.select(F.inline(F.filter(
+        F.array(*[F.struct(F.lit(c).alias("feature"), F.when(values[c].between(*ends[c]), values[c]).alias("value")) for c in ends]),
+        lambda pair: pair["value"].isNotNull()))).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows"))
+    outside = train.agg(*[F.count_if(beyond).alias(f"{c}{side}") for c, (low, high) in ends.items()
+                          for side, beyond in (("-", values[c] < low), ("+", values[c] > high))])
+    outside = outside.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(float(f"{side}inf")).alias("value"), F.col(f"{c}{side}").alias("rows"))
+        for c in ends for side in "-+"]))).where("rows > 0")
+    return counted_percentiles(inside.unionByName(outside), ["feature"], [0.5], ["fill_value"])
 
 
 def approx_median_fills(train: DataFrame, spec: PortfolioSpec = CREDIT, relative_error: float = 0.001) -> DataFrame:

@@ -91,10 +91,14 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     equal values are counted first, ``running_totals`` adds up the counts, and
     the value that covers position ceil(p * n) is picked.
     """
-    group_cols = list(group_cols)
     v = F.col(value_col).cast("double")
     clean = df.select(*group_cols, v.alias("value")).where(v.isNotNull() & ~F.isnan(v))
-    counted = clean.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("rows"))
+    return counted_percentiles(clean.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("rows")), group_cols, ps, names)
+
+
+def counted_percentiles(counted: DataFrame, group_cols: Sequence[str], ps: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """``exact_percentiles`` of values that are already counted: one row per group and ``value``, with its ``rows``."""
+    group_cols = list(group_cols)
     ranked = running_totals(counted, group_cols, ["value"], ["rows"], totals=True)
 
     def covers(p: float) -> Column:
