@@ -33,6 +33,13 @@ def test_vectors_names_and_layout_agree(spark, smallest):
     run.split.unpersist()
 
 
+def test_fits_read_persisted_vectors(spark, smallest):
+    vectors, _ = modelling.prepare(modelling._train(spark, smallest))
+    assert vectors.is_cached
+    assert vectors.columns == ["features", M.LABEL_VEC, "class_weight"]
+    vectors.unpersist()
+
+
 def test_each_row_gets_the_slots_of_its_levels_and_filled_numbers(spark):
     spec = replace(CREDIT, categorical_predictors=("colour", "shape"), numeric_predictors=("size",))
     train = spark.createDataFrame([("red", None, 1.0), ("red", None, 2.0), ("blue", None, 3.0)], "colour string, shape string, size double")
