@@ -30,11 +30,11 @@ from riskframe.sources import workbooks as W
 from riskframe.spec import CREDIT, PortfolioSpec
 
 
-#: Files that one micro-batch takes, where results don't depend on it: they are decoded side by side.
+#: Files that one micro-batch takes at most: those that landed together are decoded side by side.
 FILES_PER_BATCH = 64
 
 
-def file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """New files under ``folder`` as (path, modificationTime, length, content), oldest first."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
@@ -77,9 +77,13 @@ def _rewrite_to(path: str):
 
 def start_quality_counts(spark: SparkSession, landing: str, expected: Sequence[str], output: str,
                          checkpoint: str, until_caught_up: bool = True,
-                         spec: PortfolioSpec = CREDIT) -> StreamingQuery:
-    """Keeps one row of quality-rule violation counts over all accepted files up to date."""
-    counts = P.quality_checks(trusted_rows(file_stream(spark, landing), expected, spec), spec)
+                         spec: PortfolioSpec = CREDIT, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Keeps one row of quality-rule violation counts over all accepted files up to date.
+
+    The row is rewritten after each arrival.  Files that landed together are one
+    arrival, up to ``files_per_batch``; with 1, each file updates the row.
+    """
+    counts = P.quality_checks(trusted_rows(file_stream(spark, landing, files_per_batch), expected, spec), spec)
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_rewrite_to(output))
               .option("checkpointLocation", checkpoint))
     return _start(writer, until_caught_up)
@@ -87,13 +91,14 @@ def start_quality_counts(spark: SparkSession, landing: str, expected: Sequence[s
 
 def start_aging_totals(spark: SparkSession, landing: str, expected: Sequence[str], output: str,
                        checkpoint: str, until_caught_up: bool = True,
-                       spec: PortfolioSpec = CREDIT) -> StreamingQuery:
+                       spec: PortfolioSpec = CREDIT, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keeps active rows, balance and arrears per delinquency bucket up to date.
 
-    The few buckets are columns of a single running row, so each file updates one
-    piece of state, however many shuffle partitions the session has.
+    Arrivals are those of ``start_quality_counts``.  The few buckets are columns of
+    a single running row, so each arrival updates one piece of state, however many
+    shuffle partitions the session has.
     """
-    active = filter_active(trusted_rows(file_stream(spark, landing), expected, spec), spec)
+    active = filter_active(trusted_rows(file_stream(spark, landing, files_per_batch), expected, spec), spec)
     buckets = [spec.bucket_special, *dict.fromkeys(label for _, label in spec.bucket_edges), spec.bucket_overflow]
     inside = [delinquency_bucket(spec.days_col, spec) == label for label in buckets]
     totals = active.groupBy().agg(*[F.struct(

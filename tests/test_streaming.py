@@ -23,3 +23,16 @@ def test_aging_totals_go_on_after_a_restart_with_one_piece_of_state(spark, tmp_p
     first = CREDIT.bucket_edges[0][1]
     assert found == {first: (2, 17.0, None), CREDIT.bucket_special: (1, 5.0, None), CREDIT.bucket_overflow: (1, None, None)}
     assert [n for n in os.listdir(os.path.join(checkpoint, "state", "0")) if n.isdigit()] == ["0"]
+
+
+def test_quality_counts_take_files_that_landed_together_at_once(spark, tmp_path):
+    landing, output, checkpoint = (str(tmp_path / n) for n in ("landing", "counts", "checkpoint"))
+    found = []
+    for wave, files in enumerate((5, 1)):
+        for i in range(files):
+            _file(landing, f"{wave}-{i}.tsv", [{CREDIT.key_col: "1", CREDIT.days_col: "999"}, {CREDIT.key_col: "2", CREDIT.balance_col: "-1"}])
+        S.start_quality_counts(spark, landing, CREDIT.raw_columns, output, checkpoint).awaitTermination()
+        row = spark.read.parquet(output).first()
+        found.append((row.total_rows, row.numero_dias_mora_999, row.saldo_negativo))
+    assert found == [(10, 5, 5), (12, 6, 6)]
+    assert sorted(n for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit()) == ["0", "1"]
