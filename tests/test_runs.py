@@ -107,6 +107,13 @@ def test_reasons_sum_to_the_log_odds(spark, sf001, saved, monkeypatch):
     assert sum(math.log(r.risk_probability / (1 - r.risk_probability)) for r in rows) / len(rows) == pytest.approx(rows[0].base)
 
 
+def test_reasons_score_each_obligation_once(spark, sf001, saved, monkeypatch):
+    scored, frame = spark.sparkContext.accumulator(0), modelling.scoring_frame
+    count = F.udf(lambda key: scored.add(1) or key).asNondeterministic()
+    monkeypatch.setattr(modelling, "scoring_frame", lambda *given: frame(*given).withColumn("record_key", count("record_key")))
+    assert modelling.risk_reason_list(spark, sf001, saved).count() == scored.value > 0
+
+
 def test_settings_are_chosen_on_training_rows_and_saved(spark, sf001, tmp_path):
     tries = (settings_search.Setting("logistic_regression", iterations=1), settings_search.Setting("logistic_regression", iterations=8),
              settings_search.Setting("random_forest", trees=2, depth=2))
