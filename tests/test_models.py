@@ -5,6 +5,7 @@ import tempfile
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation as E
@@ -40,6 +41,15 @@ def test_fits_read_persisted_vectors(spark, smallest):
     vectors.unpersist()
 
 
+def test_forest_passes_keep_node_ids_and_grow_the_same_trees(spark, smallest):
+    vectors, pre = modelling.prepare(modelling._train(spark, smallest))
+    forest = M.fit_forest(vectors, pre, SMALL).stages[-1]
+    assert forest.getCacheNodeIds()
+    plain = RandomForestClassifier(featuresCol="features", labelCol=M.LABEL_VEC, weightCol="class_weight", numTrees=3, maxDepth=3, seed=SMALL.seed).fit(vectors)
+    assert [t.toDebugString.split("\n", 1)[1] for t in forest.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.trees]
+    vectors.unpersist()
+
+
 def test_each_row_gets_the_slots_of_its_levels_and_filled_numbers(spark):
     spec = replace(CREDIT, categorical_predictors=("colour", "shape"), numeric_predictors=("size",))
     train = spark.createDataFrame([("red", None, 1.0), ("red", None, 2.0), ("blue", None, 3.0)], "colour string, shape string, size double")
